@@ -215,3 +215,57 @@ def ingest_all_endpoints(spark: SparkSession, base: str, out: str | None = None)
         for name in ["document_status", *LANDING_TABLES]
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+TREE_SQL = """
+WITH RECURSIVE tree(release_id, element_id, parent_id, depth, name, series_id, path) AS (
+  SELECT release_id, element_id, parent_id, 0, name, series_id, array(element_id) FROM {els} WHERE parent_id IS NULL
+  UNION ALL
+  SELECT e.release_id, e.element_id, e.parent_id, t.depth + 1, e.name, e.series_id, concat(t.path, array(e.element_id))
+  FROM {els} e JOIN tree t ON e.release_id = t.release_id AND e.parent_id = t.element_id
+  WHERE NOT array_contains(t.path, e.element_id) AND t.depth < {max_depth}
+)
+SELECT release_id, element_id, parent_id, depth, name, series_id FROM tree
+"""
+
+
+def release_table_tree(spark: SparkSession, base: str, max_depth: int = 1000) -> DataFrame:
+    """Each release table tree from its roots, with depth and each series line's latest value."""
+    from ..operators import vintages as vt
+
+    t = Tables(spark, base)
+    els = ld.element_rows(t.landed_docs)
+    tree = spark.sql(TREE_SQL, els=els, max_depth=int(max_depth))
+    latest = (
+        vt.current(t.obs_revisions).filter(F.col("value").isNotNull())
+        .groupBy("series_id").agg(F.max(F.struct("date", "value")).alias("l"))
+        .select("series_id", F.col("l.date").alias("obs_date"), F.col("l.value").alias("value"))
+    )
+    out = tree.join(latest, "series_id", "left")
+    return out.select("release_id", "element_id", "parent_id", "depth", "name", "series_id", "obs_date", "value")
+
+
+MERGE_FIELDS = ["series_id", "realtime_start", "realtime_end", "title", "last_updated", "popularity"]
+
+
+def merge_series_catalog_updates(spark: SparkSession, base: str, batch_unit: str = "year",
+                                 out: str | None = None) -> DataFrame:
+    """Apply landed series documents batch by batch (by fetch time) to a stored series table.
+
+    Each batch is parsed like the series ingest and merged by (series_id,
+    realtime_start): a key is replaced only by a later (fetched_at, doc_id). Every
+    merged version is written to its own folder and read back, which cuts the
+    lineage; the result does not depend on how the documents were split.
+    """
+    t = Tables(spark, base)
+    out = out or new_work_path(spark, "series-merge")
+    docs = t.landed_docs.withColumn("_batch", F.date_trunc(batch_unit, "fetched_at"))
+    batches = [r["_batch"] for r in docs.select("_batch").distinct().orderBy("_batch").collect()]
+    cols = MERGE_FIELDS + ["fetched_at", "doc_id"]
+    stored = spark.createDataFrame([], ld.series_rows(t.landed_docs, keep_provenance=True).select(*cols).schema)
+    for i, b in enumerate(batches):
+        update = ld.series_rows(docs.filter(F.col("_batch") == F.lit(b)).drop("_batch"), keep_provenance=True).select(*cols)
+        merged = store.merge_by_key(stored, update, ["series_id", "realtime_start"], ["fetched_at", "doc_id"])
+        merged.write.mode("overwrite").parquet(f"{out}/v{i:05d}")
+        stored = spark.read.parquet(f"{out}/v{i:05d}")
+    return stored.select(*MERGE_FIELDS)
