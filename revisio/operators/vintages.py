@@ -36,21 +36,31 @@ def distinct_rows(obs: DataFrame) -> DataFrame:
     return obs.dropDuplicates(KEY)
 
 
-def current(obs: DataFrame) -> DataFrame:
-    """The current value of every date: rows whose interval is still open."""
-    return obs.filter(F.col("realtime_end") == open_end()).dropDuplicates(["series_id", "date"])
+def current(obs: DataFrame, cluster: tuple[str, ...] = ()) -> DataFrame:
+    """The current value of every date: rows whose interval is still open.
+
+    ``cluster`` (for example ``("series_id",)``) shuffles the rows once on those
+    columns before collapsing copies, so a following aggregate or window keyed by
+    series reuses the partitioning instead of shuffling again.
+    """
+    rows = obs.filter(F.col("realtime_end") == open_end())
+    if cluster:
+        rows = rows.repartition(*cluster)
+    return rows.dropDuplicates(["series_id", "date"])
 
 
-def as_of(obs: DataFrame, day: str | _dt.date) -> DataFrame:
+def as_of(obs: DataFrame, day: str | _dt.date, cluster: tuple[str, ...] = ()) -> DataFrame:
     """Every series as known on ``day`` (both bounds inclusive).
 
     Intervals of one date never overlap, so at most one row per (series_id, date)
-    survives; the filter is pushed into the Parquet scan.
+    survives; the filter is pushed into the Parquet scan. ``cluster`` works as in
+    :func:`current`.
     """
     d = _date(day)
-    return obs.filter((F.col("realtime_start") <= d) & (F.col("realtime_end") >= d)).dropDuplicates(
-        ["series_id", "date"]
-    )
+    rows = obs.filter((F.col("realtime_start") <= d) & (F.col("realtime_end") >= d))
+    if cluster:
+        rows = rows.repartition(*cluster)
+    return rows.dropDuplicates(["series_id", "date"])
 
 
 def real_time_period(obs: DataFrame, start: str, end: str) -> DataFrame:

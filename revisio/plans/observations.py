@@ -37,7 +37,7 @@ def monthly_yoy_growth_as_of(spark: SparkSession, base: str, as_of: str = "2020-
     """
     t = Tables(spark, base)
     keep = cat.current_series(t.series_catalog).filter(F.col("frequency_short").isin(*native)).select("series_id")
-    known = vt.as_of(t.obs_revisions, as_of).join(keep, "series_id", "left_semi")
+    known = vt.as_of(t.obs_revisions, as_of, cluster=("series_id",)).join(keep, "series_id", "left_semi")
     monthly = known.groupBy("series_id", F.trunc("date", "month").alias("period")).agg(rs.exact_sum(F.col("value")).alias("total"))
     with_base = tr.shifted_by_months(monthly, 12, value_col="total")
     return with_base.select("series_id", "period", "total", pct_change(F.col("total"), F.col("base")).alias("growth"))
@@ -80,7 +80,8 @@ def series_observations(spark: SparkSession, base: str, as_of: str | None = "202
         obs = obs.filter(F.col("date") >= widened)
     if end is not None:
         obs = obs.filter(F.col("date") <= F.add_months(F.lit(end).cast("date"), 12))
-    known = vt.as_of(obs, as_of) if as_of is not None else vt.current(obs)
+    by = ("series_id",)
+    known = vt.as_of(obs, as_of, cluster=by) if as_of is not None else vt.current(obs, cluster=by)
     keep = rs.not_coarser_than(cat.current_series(t.series_catalog), code)
     known = known.join(keep, "series_id", "left_semi")
     conv = rs.resample(known, code, method).withColumnRenamed("period", "date")
@@ -118,7 +119,7 @@ def frequency_conversion(spark: SparkSession, base: str, code: str = "q", method
     """Current values of every series aggregated to ``code`` by ``method``."""
     t = Tables(spark, base)
     keep = rs.not_coarser_than(cat.current_series(t.series_catalog), code)
-    values = vt.current(t.obs_revisions).join(keep, "series_id", "left_semi")
+    values = vt.current(t.obs_revisions, cluster=("series_id",)).join(keep, "series_id", "left_semi")
     return rs.resample(values, code, method).select("series_id", "period", "value", "n_obs")
 
 
@@ -174,7 +175,7 @@ def mixed_frequency_conversion(spark: SparkSession, base: str) -> DataFrame:
     """Each series converted to its own requested frequency and method in one job."""
     t = Tables(spark, base)
     reqs = conversion_requests(t.series_catalog)
-    out = rs.resample_by_request(vt.current(t.obs_revisions), reqs)
+    out = rs.resample_by_request(vt.current(t.obs_revisions, cluster=("series_id",)), reqs)
     return out.select("series_id", "target", "period", "value", "n_obs")
 
 
@@ -200,7 +201,7 @@ FROM j GROUP BY series_id, target, period
 def unit_transforms(spark: SparkSession, base: str, units: str = "lin", daily_periods: int = 260) -> DataFrame:
     """Current values of every series under one of the nine unit transforms."""
     t = Tables(spark, base)
-    values = vt.current(t.obs_revisions).select("series_id", "date", "value")
+    values = vt.current(t.obs_revisions, cluster=("series_id",)).select("series_id", "date", "value")
     values = values.join(_catalog_freq(t), "series_id")
     return tr.apply_units(values, units, daily_periods=daily_periods).select("series_id", "date", "value")
 
