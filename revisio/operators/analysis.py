@@ -88,7 +88,7 @@ def spreads(values: DataFrame, eligible: DataFrame) -> DataFrame:
 
 def revision_summary(obs: DataFrame) -> DataFrame:
     """First release against latest value per series; two partial/final aggregates."""
-    per_date = vt.distinct_rows(obs).groupBy("series_id", "date").agg(
+    per_date = vt.distinct_rows(obs.repartition("series_id", "date")).groupBy("series_id", "date").agg(
         F.min(F.struct("realtime_start", "value")).alias("f"),
         F.max(F.struct("realtime_end", "value")).alias("l"),
     )
@@ -158,7 +158,7 @@ def first_release_growth(obs: DataFrame) -> DataFrame:
     equi join on (series_id, date) against the intervals covering the vintage. Only
     dates whose previous date was not yet known then go through an exact search.
     """
-    rows = vt.distinct_rows(obs)
+    rows = vt.distinct_rows(obs.repartition("series_id", "date"))
     fr = vt.first_release(rows)
     w = Window.partitionBy("series_id").orderBy("date")
     probes = fr.select("series_id", "date", "first_published", "value", F.lag("date").over(w).alias("prev_date"))
