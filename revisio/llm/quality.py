@@ -65,8 +65,8 @@ class FollowTheLeader:
 def features(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct slots with the square root of their share of the text, and the bias slot."""
     at, counts = np.unique(slots, return_counts=True)
-    values = np.sqrt(counts / max(1, counts.sum())) * 4
-    return np.append(at, 2**BITS), np.append(values, 1.0)
+    values = (np.sqrt(counts / max(1, counts.sum())) * 4).astype(np.float32)
+    return np.append(at, np.int32(2**BITS)), np.append(values, np.float32(1))
 
 
 def fit_ngrams(rows: list[np.ndarray], target: np.ndarray, epochs: int = 3, seed: int = 11) -> np.ndarray:
@@ -88,16 +88,19 @@ def probability(slots: np.ndarray, weights: np.ndarray) -> float:
 def _slots_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [ngram_slots(t.as_py()).tobytes() for t in batch.column("text")]
-        yield pa.record_batch({"slots": pa.array(rows, pa.binary()), "target": batch.column("target")})
+        yield pa.record_batch(
+            {"doc_id": batch.column("doc_id"), "slots": pa.array(rows, pa.binary()), "target": batch.column("target")}
+        )
 
 
 def train(sample: DataFrame) -> np.ndarray:
     """Fit on a bounded table of ``text`` and ``target``; only hashed n-grams reach the driver."""
-    rows = sample.select("text", F.col("target").cast("int").alias("target")).mapInArrow(
-        _slots_of_batches, "slots binary, target int"
+    rows = sample.select("doc_id", "text", F.col("target").cast("int").alias("target")).mapInArrow(
+        _slots_of_batches, sample.select("doc_id", F.lit(b"").alias("slots"), F.lit(0).alias("target")).schema
     )
-    table = sorted((bytes(r.slots), r.target) for r in rows.collect())
-    return fit_ngrams([np.frombuffer(s, dtype=np.int32) for s, _ in table], np.array([y for _, y in table], dtype=float))
+    table = rows.toArrow().sort_by([("doc_id", "ascending"), ("slots", "ascending")])
+    slots = [np.frombuffer(s.as_buffer(), dtype=np.int32) for s in table.column("slots")]
+    return fit_ngrams(slots, table.column("target").to_numpy().astype(float))
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -114,7 +117,7 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0, sample_rows: int = 12_000
+    docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0, sample_rows: int = 6_000
 ) -> DataFrame:
     """Score every document for quality, learning from ``labels`` outside one held-out fold.
 

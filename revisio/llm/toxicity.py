@@ -129,18 +129,19 @@ def positions(terms: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def _terms_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [text_terms(t.as_py()).tobytes() for t in batch.column("text")]
-        yield pa.record_batch({"terms": pa.array(rows, pa.binary()), "target": batch.column("target")})
+        yield pa.record_batch(
+            {"doc_id": batch.column("doc_id"), "terms": pa.array(rows, pa.binary()), "target": batch.column("target")}
+        )
 
 
 def train(sample: DataFrame, **settings: object) -> FactorizationMachine:
     """Fit on a bounded table of ``text`` and ``target``; only hashed terms reach the driver."""
-    rows = sample.select("text", F.col("target").cast("int").alias("target")).mapInArrow(
-        _terms_of_batches, "terms binary, target int"
-    )
-    table = sorted((bytes(r.terms), r.target) for r in rows.collect())
-    return fit_terms(
-        [np.frombuffer(t, dtype=np.uint32) for t, _ in table], np.array([y for _, y in table], dtype=float), **settings
+    rows = sample.select("doc_id", "text", F.col("target").cast("int").alias("target")).mapInArrow(
+        _terms_of_batches, sample.select("doc_id", F.lit(b"").alias("terms"), F.lit(0).alias("target")).schema
     )
+    table = rows.toArrow().sort_by([("doc_id", "ascending"), ("terms", "ascending")])
+    terms = [np.frombuffer(t.as_buffer(), dtype=np.uint32) for t in table.column("terms")]
+    return fit_terms(terms, table.column("target").to_numpy().astype(float), **settings)
 
 
 def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -158,7 +159,7 @@ def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1, sample_rows: int = 20_000
+    docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1, sample_rows: int = 8_000
 ) -> DataFrame:
     """Score every document for toxicity, learning from ``labels`` outside one held-out fold.
 
