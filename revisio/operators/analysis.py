@@ -200,7 +200,9 @@ def surprise_index(obs: DataFrame) -> DataFrame:
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     s = fr.withColumn("surprise", F.col("value") - F.lag("value").over(w))
     s = s.withColumn("sd", F.stddev_samp("surprise").over(earlier)).withColumn("k", F.count("surprise").over(earlier))
-    z = F.when((F.col("k") >= 2) & (F.col("sd") != 0), safe_ratio(F.col("surprise"), F.col("sd")))
+    # Equal steps differ by rounding, so a deviation this small next to the values is none.
+    s = s.withColumn("scale", F.max(F.abs("value")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    z = F.when((F.col("k") >= 2) & (F.col("sd") > F.col("scale") * 1e-12), safe_ratio(F.col("surprise"), F.col("sd")))
     zs = s.select("series_id", F.col("first_published").alias("release_day"), z.alias("z")).filter(F.col("z").isNotNull())
     return zs.groupBy("release_day").agg(
         F.countDistinct("series_id").alias("n_series"), F.avg("z").alias("surprise_index")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import OPEN_END
+from ..session import lift_recursion_limits
 
 SHORT_CODES = ("frequency_short", "units_short", "seasonal_adjustment_short")
 
@@ -72,13 +73,13 @@ WITH RECURSIVE reached(category_id, depth, path) AS (
   UNION ALL
   SELECT t.category_id, r.depth + 1, concat(r.path, array(t.category_id))
   FROM {tree} t JOIN reached r ON t.parent_id = r.category_id
-  WHERE t.parent_id <> t.category_id AND NOT array_contains(r.path, t.category_id) AND r.depth < {max_depth}
+  WHERE t.parent_id <> t.category_id AND NOT array_contains(r.path, t.category_id)
 )
 SELECT category_id, depth, path FROM reached
 """
 
 
-def category_subtree(tree: DataFrame, root: int = 0, max_depth: int = 100) -> DataFrame:
+def category_subtree(tree: DataFrame, root: int = 0) -> DataFrame:
     """Categories reachable from ``root`` with depth and path, as a recursive CTE.
 
     Each step joins the last level to the child edges. A self-parent is skipped and
@@ -87,7 +88,8 @@ def category_subtree(tree: DataFrame, root: int = 0, max_depth: int = 100) -> Da
     every reached category has one row.
     """
     edges = tree.select("category_id", "parent_id")
-    return tree.sparkSession.sql(SUBTREE_SQL, tree=edges, root=int(root), max_depth=int(max_depth))
+    lift_recursion_limits(tree.sparkSession)
+    return tree.sparkSession.sql(SUBTREE_SQL, tree=edges, root=int(root))
 
 
 # --- releases and sources -------------------------------------------------------

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from ..functions import periods
 
 
-EXACT_SUM_TYPE = "decimal(28,10)"
+def cancelling_sum(value: Column) -> Column:
+    """Sum of doubles in which totals that cancel up to rounding are exactly zero.
 
-
-def exact_sum(value: Column) -> Column:
-    """Sum in decimal and return a double, so totals that cancel are exactly zero."""
-    return F.sum(value.cast(EXACT_SUM_TYPE)).cast("double")
+    Growth on such a total is then NULL and not a ratio of rounding noise.
+    """
+    total = F.sum(value)
+    return F.when(F.abs(total) <= F.sum(F.abs(value)) * 1e-14, F.lit(0.0)).otherwise(total)
 
 
 def _aggregate(method: str | Column) -> Column:
@@ -29,11 +30,11 @@ def _aggregate(method: str | Column) -> Column:
         m = method.strip().lower()
         if m not in periods.METHODS:
             raise ValueError(f"unknown aggregation method {method!r}")
-        return {"avg": F.avg(value), "sum": exact_sum(value), "eop": eop}[m]
+        return {"avg": F.avg(value), "sum": cancelling_sum(value), "eop": eop}[m]
     lowered = F.lower(method)
     return (
         F.when(F.first(lowered) == "avg", F.avg(value))
-        .when(F.first(lowered) == "sum", exact_sum(value))
+        .when(F.first(lowered) == "sum", cancelling_sum(value))
         .when(F.first(lowered) == "eop", eop)
     )
 
@@ -62,7 +63,7 @@ def resample_by_request(values: DataFrame, requests: DataFrame, keys: tuple[str,
     )
 
 
-def not_coarser_than(catalog_current: DataFrame, code: str) -> DataFrame:
-    """Series ids whose native frequency is at most as coarse as the target code."""
+def coarser_than(catalog_current: DataFrame, code: str) -> DataFrame:
+    """Series ids whose native frequency is known to be coarser than the target code."""
     target_rank = periods.NATIVE_ORDER[periods.native_of(code)]
-    return catalog_current.filter(periods.native_rank(F.col("frequency_short")) <= target_rank).select("series_id")
+    return catalog_current.filter(periods.native_rank(F.col("frequency_short")) > target_rank).select("series_id")

@@ -127,9 +127,10 @@ WITH o AS (SELECT DISTINCT * FROM obs_revisions),
 f AS (SELECT series_id, date, value, realtime_start AS day FROM o
       QUALIFY row_number() OVER (PARTITION BY series_id, date ORDER BY realtime_start) = 1),
 s AS (SELECT *, value - lag(value) OVER (PARTITION BY series_id ORDER BY date) AS surprise FROM f),
-z AS (SELECT *, stddev_samp(surprise) OVER w AS sd, COUNT(surprise) OVER w AS k FROM s
+z AS (SELECT *, stddev_samp(surprise) OVER w AS sd, COUNT(surprise) OVER w AS k,
+             MAX(abs(value)) OVER (PARTITION BY series_id ORDER BY date) AS scale FROM s
       WINDOW w AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
-zz AS (SELECT series_id, day, CASE WHEN k >= 2 AND sd <> 0 THEN surprise / sd END AS z FROM z)
+zz AS (SELECT series_id, day, CASE WHEN k >= 2 AND sd > scale * 1e-12 THEN surprise / sd END AS z FROM z)
 SELECT day AS release_day, COUNT(DISTINCT series_id) AS n_series, AVG(z) AS surprise_index
 FROM zz WHERE z IS NOT NULL GROUP BY day
 """

@@ -47,7 +47,7 @@ SELECT doc_id, endpoint, CASE WHEN val IS NULL THEN 'missing_envelope'
 UNION ALL
 SELECT doc_id, endpoint, 'malformed' FROM landed_docs WHERE NOT json_valid(body)
 UNION ALL
-SELECT doc_id, endpoint, 'malformed' FROM good WHERE json_type(body) <> 'OBJECT'
+SELECT doc_id, endpoint, 'missing_envelope' FROM good WHERE json_type(body) <> 'OBJECT'
 """
 
 
@@ -223,19 +223,19 @@ WITH RECURSIVE tree(release_id, element_id, parent_id, depth, name, series_id, p
   UNION ALL
   SELECT e.release_id, e.element_id, e.parent_id, t.depth + 1, e.name, e.series_id, concat(t.path, array(e.element_id))
   FROM {els} e JOIN tree t ON e.release_id = t.release_id AND e.parent_id = t.element_id
-  WHERE NOT array_contains(t.path, e.element_id) AND t.depth < {max_depth}
+  WHERE NOT array_contains(t.path, e.element_id)
 )
 SELECT release_id, element_id, parent_id, depth, name, series_id FROM tree
 """
 
 
-def release_table_tree(spark: SparkSession, base: str, max_depth: int = 1000) -> DataFrame:
+def release_table_tree(spark: SparkSession, base: str) -> DataFrame:
     """Each release table tree from its roots, with depth and each series line's latest value."""
     from ..operators import vintages as vt
 
     t = Tables(spark, base)
     els = ld.element_rows(t.landed_docs)
-    tree = spark.sql(TREE_SQL, els=els, max_depth=int(max_depth))
+    tree = spark.sql(TREE_SQL, els=els)
     latest = (
         vt.current(t.obs_revisions).filter(F.col("value").isNotNull())
         .groupBy("series_id").agg(F.max(F.struct("date", "value")).alias("l"))

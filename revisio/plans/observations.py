@@ -38,7 +38,7 @@ def monthly_yoy_growth_as_of(spark: SparkSession, base: str, as_of: str = "2020-
     t = Tables(spark, base)
     keep = cat.current_series(t.series_catalog).filter(F.col("frequency_short").isin(*native)).select("series_id")
     known = vt.as_of(t.obs_revisions, as_of, cluster=("series_id",)).join(keep, "series_id", "left_semi")
-    monthly = known.groupBy("series_id", F.trunc("date", "month").alias("period")).agg(rs.exact_sum(F.col("value")).alias("total"))
+    monthly = known.groupBy("series_id", F.trunc("date", "month").alias("period")).agg(rs.cancelling_sum(F.col("value")).alias("total"))
     with_base = tr.shifted_by_months(monthly, 12, value_col="total")
     return with_base.select("series_id", "period", "total", pct_change(F.col("total"), F.col("base")).alias("growth"))
 
@@ -70,20 +70,21 @@ def series_observations(spark: SparkSession, base: str, as_of: str | None = "202
 
     The date range is applied after the transform so that the look-back (a year
     for pc1) is not cut; a widened range (whole buckets plus a year and a period)
-    is pushed into the scan first.
+    is pushed into the scan first. Daily growth looks back to the previous stored
+    date, however old it is, so nothing is cut there.
     """
     t = Tables(spark, base)
     obs = t.obs_revisions
     target_native = periods.native_of(code)
-    if start is not None:
+    if start is not None and target_native != "d":
         widened = F.add_months(F.lit(start).cast("date"), -24)
         obs = obs.filter(F.col("date") >= widened)
     if end is not None:
         obs = obs.filter(F.col("date") <= F.add_months(F.lit(end).cast("date"), 12))
     by = ("series_id",)
     known = vt.as_of(obs, as_of, cluster=by) if as_of is not None else vt.current(obs, cluster=by)
-    keep = rs.not_coarser_than(cat.current_series(t.series_catalog), code)
-    known = known.join(keep, "series_id", "left_semi")
+    coarser = rs.coarser_than(cat.current_series(t.series_catalog), code)
+    known = known.join(coarser, "series_id", "left_anti")
     conv = rs.resample(known, code, method).withColumnRenamed("period", "date")
     conv = conv.withColumn("frequency_short", F.lit(target_native if target_native != "d" else "d"))
     out = tr.apply_units(conv, units).withColumnRenamed("date", "period")
@@ -118,8 +119,8 @@ ORDER BY a.series_id, a.period
 def frequency_conversion(spark: SparkSession, base: str, code: str = "q", method: str = "avg") -> DataFrame:
     """Current values of every series aggregated to ``code`` by ``method``."""
     t = Tables(spark, base)
-    keep = rs.not_coarser_than(cat.current_series(t.series_catalog), code)
-    values = vt.current(t.obs_revisions, cluster=("series_id",)).join(keep, "series_id", "left_semi")
+    coarser = rs.coarser_than(cat.current_series(t.series_catalog), code)
+    values = vt.current(t.obs_revisions, cluster=("series_id",)).join(coarser, "series_id", "left_anti")
     return rs.resample(values, code, method).select("series_id", "period", "value", "n_obs")
 
 
@@ -202,7 +203,7 @@ def unit_transforms(spark: SparkSession, base: str, units: str = "lin", daily_pe
     """Current values of every series under one of the nine unit transforms."""
     t = Tables(spark, base)
     values = vt.current(t.obs_revisions, cluster=("series_id",)).select("series_id", "date", "value")
-    values = values.join(_catalog_freq(t), "series_id")
+    values = values.join(_catalog_freq(t), "series_id", "left")
     return tr.apply_units(values, units, daily_periods=daily_periods).select("series_id", "date", "value")
 
 

@@ -49,6 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lift_recursion_limits(spark: SparkSession) -> None:
+    """Let recursive queries run to their end, as deep and as wide as the data are.
+
+    The queries of this library never enter a node twice, so they end by themselves;
+    Spark's default limits would stop them at 100 levels or a million rows.
+    """
+    spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -60,5 +70,6 @@ def stable_work_path(spark: SparkSession, name: str, *parts: str) -> str:
     Streaming checkpoints and stored tables use it, so that a rerun resumes from
     where the last run stopped instead of starting over.
     """
-    key = uuid.uuid5(uuid.NAMESPACE_URL, "|".join(os.path.abspath(p) if "/" in p else p for p in parts)).hex[:16]
+    named = [os.path.abspath(p) if "/" in p and "://" not in p and not p.startswith("file:") else p for p in parts]
+    key = uuid.uuid5(uuid.NAMESPACE_URL, "|".join(named)).hex[:16]
     return f"{checkpoint_root(spark)}/{name}-{key}"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parse import first_filled, series_key, to_date_iso, to_instant, to_number, utc_date
+from ..session import lift_recursion_limits
 
 # Envelope keys per endpoint, in order of preference.
 ENVELOPES = {
@@ -66,7 +67,9 @@ REGION_ROW = "struct<region:string, code:string, value:string, series_id:string>
 
 
 def valid_json(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+    """True for whole JSON texts, objects that repeat a key included."""
+    keyed = F.from_json(body, "map<string,string>", {"allowSingleQuotes": "false"})
+    return F.try_parse_json(body).isNotNull() | keyed.isNotNull()
 
 
 def docs_for(landed: DataFrame, *endpoints: str) -> DataFrame:
@@ -98,7 +101,7 @@ def document_status(landed: DataFrame) -> DataFrame:
         env = F.when(F.col("endpoint") == ep, pick) if env is None else env.when(F.col("endpoint") == ep, pick)
     object_values = F.filter(F.map_values("top"), lambda v: F.startswith(F.ltrim(v), F.lit("{")))
     regional_value = F.when(F.map_contains_key("top", F.lit("meta")), F.col("top")["meta"]).otherwise(
-        F.element_at(object_values, 1)
+        F.get(object_values, F.lit(0))
     )
     value = F.when(F.col("endpoint") == "regional/data", regional_value).otherwise(
         F.element_at("top", env.cast("string"))
@@ -107,7 +110,7 @@ def document_status(landed: DataFrame) -> DataFrame:
     compact = F.regexp_replace(F.coalesce(value, F.lit("")), r"\s", "")
     empty = compact.isin("[]", "{}")
     status = (
-        F.when(~valid_json(F.col("body")) | F.col("top").isNull(), F.lit("malformed"))
+        F.when(F.col("body").isNull() | ~valid_json(F.col("body")), F.lit("malformed"))
         .when(~F.coalesce(present, F.lit(False)), F.lit("missing_envelope"))
         .when(empty, F.lit("empty"))
         .otherwise(F.lit("ok"))
@@ -264,13 +267,12 @@ WITH RECURSIVE els(doc_id, fetched_at, js, depth) AS (
   UNION ALL
   SELECT doc_id, fetched_at, c.js, depth + 1
   FROM els LATERAL VIEW explode(from_json(js, 'struct<children: array<string>>').children) c AS js
-  WHERE depth < {max_depth}
 )
 SELECT doc_id, fetched_at, from_json(js, {fields}) AS e FROM els
 """
 
 
-def element_rows(landed: DataFrame, max_depth: int = 1000) -> DataFrame:
+def element_rows(landed: DataFrame) -> DataFrame:
     """Every element of every release table tree, at any depth, one row per (release, element).
 
     A recursive CTE walks the ``children`` lists as JSON text, since a Spark schema
@@ -278,7 +280,8 @@ def element_rows(landed: DataFrame, max_depth: int = 1000) -> DataFrame:
     """
     docs = docs_for(landed, "release/tables")
     spark = landed.sparkSession
-    els = spark.sql(ELEMENTS_SQL, docs=docs.select("doc_id", "fetched_at", "body"), max_depth=int(max_depth), fields=ELEMENT_FIELDS)
+    lift_recursion_limits(spark)
+    els = spark.sql(ELEMENTS_SQL, docs=docs.select("doc_id", "fetched_at", "body"), fields=ELEMENT_FIELDS)
     flat = els.select("doc_id", "fetched_at", "e.*").withColumn("level", F.col("level").try_cast("int"))
     flat = flat.filter(F.col("release_id").isNotNull() & F.col("element_id").isNotNull())
     out = newest(flat, ["release_id", "element_id"], ["parent_id", "series_id", "line", "type", "name", "level"])
