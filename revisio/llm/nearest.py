@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from revisio.tables import load
 
 LEVELS = (2, 8, 32)
-QUERY_BLOCK, ROW_BLOCK, STEP = 4096, 16384, 128
+QUERY_BLOCK, ROW_BLOCK, STEP, PAIRS = 4096, 16384, 64, 50_000
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -50,11 +50,14 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
         least = scores.min(1) if len(ids) >= k else np.full(len(scores), -np.inf)
         # Rounding of a bound stays far below one millionth of the lengths' product.
         slack = 1e-6 * np.sqrt((queries[part] ** 2).sum(1)) * np.sqrt((rows**2).sum(1).max()) + 1e-6
-        q, r = np.nonzero((bound >= (least - slack)[:, None]) & np.isfinite(bound))
+        open_pairs = (bound >= (least - slack)[:, None]) & np.isfinite(bound)
         for of_queries, of_rows in levels[1:]:
-            kept = np.einsum("ij,ij->i", of_queries[q + first], of_rows[r]) >= (least - slack)[q]
-            q, r = q[kept], r[kept]
-        exact = np.einsum("ij,ij->i", queries[q + first], rows[r])
+            open_pairs &= of_queries[part] @ of_rows.T >= (least - slack)[:, None]
+        q, r = np.nonzero(open_pairs)
+        exact = np.empty(len(q))
+        for at in range(0, len(q), PAIRS):
+            some = slice(at, at + PAIRS)
+            exact[some] = np.einsum("ij,ij->i", queries[q[some] + first], rows[r[some]])
         order = np.lexsort((ids[r], -exact, q))
         q, r, exact = q[order], r[order], exact[order]
         rank = np.arange(len(q)) - np.searchsorted(q, q)
