@@ -20,7 +20,7 @@ from revisio.llm.components import connected_components
 from revisio.llm.near_documents import forest
 from revisio.tables import load
 
-BLOCK = 1000
+BLOCK = 1500
 
 
 def usable_vector(column: str) -> F.Column:
@@ -100,7 +100,7 @@ def _linker(cosine: float):
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = 0.93, cell_rows: int = 2000, sample_rows: int = 20_000
+    vectors: DataFrame, cosine: float = 0.93, cell_rows: int = 20_000, sample_rows: int = 20_000
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
@@ -108,7 +108,7 @@ def near_duplicate_vectors(
     ``cosine`` or more; vectors of different lengths never are. Null vectors, zero vectors
     and vectors with null or non-finite components are linked with nothing. Repeated
     vectors count as one link each. Centres are fitted on at most ``sample_rows`` vectors,
-    one for each ``cell_rows`` rows; they decide only how the work is dealt out.
+    one for each ``cell_rows`` rows of the largest label; they decide only how the work is dealt out.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
@@ -120,7 +120,8 @@ def near_duplicate_vectors(
         "distinct-vectors",
     )
     centres = {}
-    for dim, n in first.groupBy(F.size("embedding")).count().collect():
+    per_label = first.groupBy("label", F.size("embedding").alias("dim")).count()
+    for dim, n in per_label.groupBy("dim").agg(F.max("count")).collect():
         sample = first.filter(F.size("embedding") == dim).orderBy(F.xxhash64("vec_id")).limit(sample_rows)
         units = unit_rows(np.array([r.embedding for r in sample.select("embedding").collect()]))
         centres[dim] = spherical_centres(units, max(1, min(n // cell_rows, sample_rows // 20)))
