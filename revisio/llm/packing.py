@@ -10,6 +10,7 @@ monotone queue keeps at its head.
 from __future__ import annotations
 
 import os
+import struct
 from collections import deque
 from collections.abc import Callable, Iterator
 
@@ -19,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from revisio.llm.common import Memo
 from revisio.tables import load
@@ -26,6 +28,14 @@ from revisio.tables import load
 # Ids that are packed together; the last window of each such stretch may be short.
 STRETCH = 2_000_000
 SENTENCE_PRICE, WORD_PRICE, WORD_STEP = 8.0, 48.0, 64
+# Words whose ids a task remembers.
+KNOWN_WORDS = 1_000_000
+# Marks that the vocabulary always separates from the letters before them.
+MARKS = b".,;:!?$&%*#"
+# How the vocabulary spells letters of two bytes.
+BYTE_LETTERS = {
+    code: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0] for code in range(0xAA, 0x100)
+}
 
 
 def window_ends(ends: np.ndarray, prices: np.ndarray, length: int) -> np.ndarray:
@@ -82,21 +92,22 @@ def pieces(lengths: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 def _packer(vocabulary: bytes, length: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_buffer(vocabulary)
-
         model = tokenizer.model
 
         def encoded(part: bytes) -> bytes:
-            word = part.rstrip(b".,")
-            if word != part and word.isalpha():
+            word = part.rstrip(MARKS)
+            letters = word.decode()
+            if not letters.isalpha() or not (letters.isascii() or max(letters) <= "\xff"):
+                ids = tokenizer.encode(part.decode(), add_special_tokens=False).ids
+            elif word != part:
                 return known[word] + known[part[len(word) :]]
-            if part.isalpha():
-                # Plain letters need no normalising but lower case.
-                ids = [token.id for token in model.tokenize(part.decode().lower())]
             else:
-                ids = tokenizer.encode(part.decode(), add_special_tokens=False).ids
-            return np.array(ids, dtype="<u4").tobytes()
+                # Letters up to U+00FF need no normalising but lower case.
+                spelled = letters.lower() if letters.isascii() else letters.lower().translate(BYTE_LETTERS)
+                ids = [token.id for token in model.tokenize(spelled)]
+            return struct.pack(f"<{len(ids)}I", *ids)
 
-        known = Memo(encoded)
+        known = Memo(encoded, KNOWN_WORDS)
         sentence_ends = np.zeros(max(tokenizer.get_vocab_size(), end_id + 1), dtype=bool)
         for mark in (".", "!", "?"):
             sentence_ends[tokenizer.encode(mark, add_special_tokens=False).ids[-1:]] = True
