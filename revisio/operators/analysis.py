@@ -87,8 +87,8 @@ def spreads(values: DataFrame, eligible: DataFrame) -> DataFrame:
 
 
 def revision_summary(obs: DataFrame) -> DataFrame:
-    """First release against latest value per series; two partial/final aggregates."""
-    per_date = vt.distinct_rows(obs.repartition("series_id", "date")).groupBy("series_id", "date").agg(
+    """First release against latest value per series; copies change neither, so they stay in."""
+    per_date = obs.groupBy("series_id", "date").agg(
         F.min(F.struct("realtime_start", "value")).alias("f"),
         F.max(F.struct("realtime_end", "value")).alias("l"),
     )

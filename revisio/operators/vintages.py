@@ -106,14 +106,16 @@ def at_vintages(obs: DataFrame, vintages: Iterable[str | _dt.date]) -> DataFrame
     """Snapshots at each listed vintage, long form: (series_id, vintage, date, value, ...).
 
     The list is a request argument, so it is inlined as a literal array and each
-    row expands to the vintages its interval covers: no join, no shuffle.
+    row expands to the vintages its interval covers, without a join. Rows outside the
+    span of the list are left out before copies are collapsed.
     """
     vs = sorted({str(v) for v in vintages})
     if not vs:
         return distinct_rows(obs).limit(0).withColumn("vintage", F.lit(None).cast("date"))
     arr = F.array(*[_date(v) for v in vs])
     covered = F.filter(arr, lambda v: (v >= F.col("realtime_start")) & (v <= F.col("realtime_end")))
-    return distinct_rows(obs).withColumn("vintage", F.explode(covered))
+    known = (F.col("realtime_start") <= _date(vs[-1])) & (F.col("realtime_end") >= _date(vs[0]))
+    return distinct_rows(obs.filter(known)).withColumn("vintage", F.explode(covered))
 
 
 def vintage_dates(obs: DataFrame) -> DataFrame:
@@ -173,7 +175,9 @@ def new_and_revised(obs: DataFrame, start: str, end: str) -> DataFrame:
     equal to it (NULLs equal each other): one per-date window, no vintage join.
     """
     s, e = _date(start), _date(end)
-    rows = with_previous_interval(distinct_rows(obs))
+    # A previous interval counts only if it reaches the day before the window or later.
+    near = (F.col("realtime_start") <= e) & (F.col("realtime_end") >= F.date_sub(s, 1))
+    rows = with_previous_interval(distinct_rows(obs.filter(near)))
     started = rows.filter((F.col("realtime_start") >= s) & (F.col("realtime_start") <= e))
     unchanged = (F.col("prev_end") == F.date_sub("realtime_start", 1)) & F.col("prev_value").eqNullSafe(
         F.col("value")

@@ -174,9 +174,16 @@ def release_calendar(t: Tables, include_no_data: bool = True) -> DataFrame:
     return out
 
 
-def release_calendar_with_data(spark: SparkSession, base: str, include_no_data: bool = True) -> DataFrame:
-    """The full calendar, newest first, each date flagged by whether a member series changed."""
+def release_calendar_with_data(
+    spark: SparkSession, base: str, include_no_data: bool = True, release_id: int | None = None
+) -> DataFrame:
+    """Release dates, each flagged by whether a member series changed that day.
+
+    The full calendar comes newest first, that of one ``release_id`` oldest first.
+    """
     t = Tables(spark, base)
+    if release_id is not None:
+        return release_calendar(t, include_no_data).filter(F.col("release_id") == release_id).orderBy("date")
     return release_calendar(t, include_no_data).orderBy(F.col("date").desc(), F.col("release_id"))
 
 

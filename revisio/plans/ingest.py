@@ -18,7 +18,7 @@ def quarantine_bad_docs(spark: SparkSession, base: str, out: str | None = None)
     t = Tables(spark, base)
     status = ld.document_status(t.landed_docs)
     out = out or new_work_path(spark, "landed-quarantine")
-    bad = t.landed_docs.join(status.filter(F.col("status") != "ok").select("doc_id", "status"), "doc_id")
+    bad = ld.with_status(t.landed_docs).filter(F.col("status") != "ok")
     bad.write.mode("overwrite").parquet(f"{out}/documents")
     status.groupBy("endpoint", "status").count().write.mode("overwrite").parquet(f"{out}/counts")
     return status
@@ -205,9 +205,11 @@ def ingest_all_endpoints(spark: SparkSession, base: str, out: str | None = None)
     """
     t = Tables(spark, base)
     out = out or new_work_path(spark, "landing")
-    status = ld.document_status(t.landed_docs)
-    status.write.mode("overwrite").parquet(f"{out}/document_status")
-    ok = t.landed_docs.join(status.filter(F.col("status") == "ok").select("doc_id"), "doc_id", "left_semi")
+    ld.document_status(t.landed_docs).write.mode("overwrite").parquet(f"{out}/document_status")
+    # One folder for each endpoint, so that a parser reads the documents of its own alone.
+    ok = ld.with_status(t.landed_docs).filter(F.col("status") == "ok").drop("status")
+    ok.write.mode("overwrite").partitionBy("endpoint").parquet(f"{out}/documents")
+    ok = spark.read.schema(ok.schema).parquet(f"{out}/documents")
     for name, parse in LANDING_TABLES.items():
         parse(ok).write.mode("overwrite").parquet(f"{out}/{name}")
     counts = [
@@ -234,7 +236,7 @@ def release_table_tree(spark: SparkSession, base: str) -> DataFrame:
     from ..operators import vintages as vt
 
     t = Tables(spark, base)
-    els = ld.element_rows(t.landed_docs)
+    els = ingest_release_table_docs(spark, base)
     tree = spark.sql(TREE_SQL, els=els)
     latest = (
         vt.current(t.obs_revisions).filter(F.col("value").isNotNull())

@@ -87,9 +87,13 @@ def newest(df: DataFrame, key: list[str], fields: list[str]) -> DataFrame:
 
 
 def document_status(landed: DataFrame) -> DataFrame:
-    """(doc_id, endpoint, status): ok, malformed, missing_envelope or empty."""
-    top = F.from_json("body", "map<string,string>")
-    d = landed.select("doc_id", "endpoint", "body", top.alias("top"))
+    """(doc_id, endpoint, status) of every document; see :func:`with_status`."""
+    return with_status(landed).select("doc_id", "endpoint", "status")
+
+
+def with_status(landed: DataFrame) -> DataFrame:
+    """The documents with their ``status``: ok, malformed, missing_envelope or empty."""
+    d = landed.withColumn("top", F.from_json("body", "map<string,string>"))
     env = None
     for ep, keys in ENVELOPES.items():
         if ep == "regional/data":
@@ -115,7 +119,7 @@ def document_status(landed: DataFrame) -> DataFrame:
         .when(empty, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
-    return d.select("doc_id", "endpoint", status.alias("status"))
+    return d.withColumn("status", status).drop("top")
 
 
 # --- observations and series -----------------------------------------------------------
