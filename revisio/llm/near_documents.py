@@ -9,8 +9,10 @@
 3. Coordinates are joined in bands; texts that share a band meet at the site of the
    smallest id among them.
 4. A site compares the full sets of all its texts, by a product of incidence matrices,
-   and reports a forest of the links it found. Large sites are split into blocks, and
-   each pair of blocks is a task of its own.
+   and reports a forest of the links it found. Large sites are split into blocks. Each
+   block is first compared in itself and with the site's smallest id, which settles a
+   large group of near copies in one pass. Only texts that this leaves open meet the
+   other blocks, and each pair of blocks is a task of its own.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisio.llm.common import stored
@@ -137,6 +139,46 @@ def _verifier(percent: int):
     return verify
 
 
+def _compared(texts: DataFrame, tasks: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` among the texts that ``tasks(doc_id, site, low, high)`` bring together."""
+    met = texts.join(tasks.hint("shuffle_hash"), "doc_id").groupBy("site", "low", "high")
+    return met.applyInArrow(_verifier(percent), "a long, b long")
+
+
+def _blocks(among: str = "true") -> Column:
+    """Number of blocks that the texts of a site need, counting those for which ``among`` holds."""
+    texts, items = F.expr(f"count_if({among})"), F.expr(f"coalesce(sum(n_shingles) FILTER (WHERE {among}), 0)")
+    return F.ceil(F.greatest(texts / BLOCK_TEXTS, items / BLOCK_SHINGLES))
+
+
+def _with_smallest(members: DataFrame) -> DataFrame:
+    """Tasks that compare each block of a site in itself and with the site's smallest id."""
+    blocks = members.groupBy("site").agg(_blocks().alias("blocks"))
+    own = "IF(doc_id = site, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
+    return members.join(blocks, "site").select("doc_id", "site", F.explode(F.expr(own)).alias("low"), F.lit(-1).alias("high"))
+
+
+def _still_open(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Tasks for what the first comparison left open at sites of several blocks.
+
+    Texts connected with the site's smallest id are one group already and need not meet
+    again. Each of the others meets all texts of the site, two blocks a task.
+    """
+    near = links.select(F.col("a").alias("doc_id"), F.col("b").alias("site"), F.lit(True).alias("near")).distinct()
+    known = members.join(near, ["doc_id", "site"], "left").withColumn("near", F.expr("near IS NOT NULL OR doc_id = site"))
+    blocks = known.groupBy("site").agg(
+        _blocks().alias("blocks"), _blocks("near").alias("done"), _blocks("NOT near").alias("open")
+    )
+    own = "IF(near, pmod(xxhash64(doc_id), done), done + pmod(xxhash64(doc_id), open))"
+    other = "filter(sequence(IF(near, done, 0L), done + open - 1), x -> x <> own)"
+    return (
+        known.join(blocks.filter("blocks > 1 AND open > 0"), "site")
+        .withColumn("own", F.expr(own))
+        .withColumn("other", F.explode(F.expr(other)))
+        .select("doc_id", "site", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -155,23 +197,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     keys = usable.join(first, ["same", "doc_id"], "left_semi").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("site"), F.count("*").alias("n")).filter("n > 1")
     members = stored(keys.join(shared, "band").select("site", "doc_id", "n_shingles").distinct(), "sites")
-    blocks = members.groupBy("site").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
-    )
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    # A task compares two blocks, named by the smaller and the larger of their numbers.
-    other = F.expr("CASE WHEN blocks = 1 THEN array(0L) ELSE filter(sequence(0L, blocks - 1), x -> x <> own) END")
-    tasks = (
-        members.join(blocks, "site")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(other))
-        .select("doc_id", "site", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    )
-    links = (
-        texts.join(tasks, "doc_id")
-        .groupBy("site", "low", "high")
-        .applyInArrow(_verifier(percent), "a long, b long")
-    )
+    # The texts that have a partner to meet are few; all comparisons read them from here. Their
+    # number grows with the input, so they are matched by a shuffle at every size.
+    met = members.select("doc_id").distinct().hint("shuffle_hash")
+    candidates = stored(texts.join(met, "doc_id", "left_semi"), "candidates")
+    links = stored(_compared(candidates, _with_smallest(members), percent), "near-links")
+    links = links.unionByName(_compared(candidates, _still_open(members, links), percent))
     groups = connected_components(links).withColumnRenamed("node", "same_id")
     component = F.coalesce("component", "same_id", "doc_id")
     return (

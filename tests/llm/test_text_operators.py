@@ -17,7 +17,9 @@ def words(rng, n):
     return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block_texts", [600, 3])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(near_documents, "BLOCK_TEXTS", block_texts)
     rng = random.Random(4)
     rows = [(0, None), (1, ""), (2, "one two"), (3, "ONE  two"), (4, "one two three")]
     for base in range(12):
