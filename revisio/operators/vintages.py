@@ -123,6 +123,36 @@ def vintage_dates(obs: DataFrame) -> DataFrame:
     return obs.select("series_id", F.col("realtime_start").alias("vintage_date")).distinct()
 
 
+def revision_triangle(obs: DataFrame) -> DataFrame:
+    """One row per stored value: the first and last vintage number at which it was the published one.
+
+    Number 0 is the vintage that first published the date. Vintages are numbered by a
+    running count over the distinct days on which intervals of a series start or end, so
+    both ends of an interval find their number by an equi join.
+    """
+    rows = distinct_rows(obs)
+    starts = obs.select("series_id", F.col("realtime_start").alias("day"), F.lit(1).alias("starts"))
+    ends = obs.select("series_id", F.col("realtime_end").alias("day"), F.lit(0).alias("starts"))
+    days = starts.unionByName(ends).groupBy("series_id", "day").agg(F.max("starts").alias("starts"))
+    number = F.sum("starts").over(Window.partitionBy("series_id").orderBy("day"))
+    numbers = days.select("series_id", "day", number.alias("number"))
+    first = numbers.select("series_id", F.col("day").alias("realtime_start"), F.col("number").alias("first"))
+    last = numbers.select("series_id", F.col("day").alias("realtime_end"), F.col("number").alias("last"))
+    released = F.min("first").over(Window.partitionBy("series_id", "date"))
+    return (
+        rows.join(first, ["series_id", "realtime_start"])
+        .join(last, ["series_id", "realtime_end"])
+        .select(
+            "series_id",
+            "date",
+            (F.col("first") - released).alias("first_number"),
+            (F.col("last") - released).alias("last_number"),
+            F.col("realtime_start").alias("vintage_date"),
+            "value",
+        )
+    )
+
+
 def with_previous_interval(obs: DataFrame) -> DataFrame:
     """Adds the previous interval's end and value for the same date (per-date window)."""
     w = Window.partitionBy("series_id", "date").orderBy("realtime_start")

@@ -174,6 +174,39 @@ def release_calendar(t: Tables, include_no_data: bool = True) -> DataFrame:
     return out
 
 
+def collection_schedule(spark: SparkSession, base: str, today: str = "2026-12-31") -> DataFrame:
+    """Coming dates of every release, oldest first, with the time of day (UTC) its series get updated."""
+    t = Tables(spark, base)
+    second = F.pmod(F.unix_seconds(F.col("last_updated").cast("timestamp")), F.lit(86400))
+    times = (
+        t.series_catalog.filter("release_id IS NOT NULL AND last_updated IS NOT NULL")
+        .groupBy("release_id").agg(F.min(second).alias("earliest"), F.max(second).alias("latest"))
+    )
+    members = cat.current_series(t.series_catalog).groupBy("release_id").agg(F.count("*").alias("n_series"))
+    dates = t.release_calendar.filter(F.col("date") > F.lit(today).cast("date")).select("release_id", "date").distinct()
+    return (
+        dates.join(times, "release_id", "left").join(members, "release_id", "left")
+        .select("release_id", "date", _clock("earliest").alias("from_time"), _clock("latest").alias("to_time"),
+                F.coalesce("n_series", F.lit(0)).alias("n_series"))
+        .orderBy("release_id", "date")
+    )
+
+
+def _clock(second: str) -> F.Column:
+    """``HH:MM`` of a second of the day."""
+    return F.expr(f"lpad({second} div 3600, 2, '0') || ':' || lpad({second} % 3600 div 60, 2, '0')")
+
+
+COLLECTION_SCHEDULE_SQL = f"""
+WITH u AS (SELECT release_id, strftime(last_updated::TIMESTAMP, '%H:%M') AS hm FROM series_catalog WHERE last_updated IS NOT NULL),
+h AS (SELECT release_id, MIN(hm) AS from_time, MAX(hm) AS to_time FROM u GROUP BY ALL),
+n AS (SELECT release_id, COUNT(DISTINCT series_id) AS n_series FROM series_catalog WHERE realtime_end = {OPEN} GROUP BY ALL)
+SELECT c.release_id, c.date, h.from_time, h.to_time, COALESCE(n.n_series, 0) AS n_series
+FROM (SELECT DISTINCT release_id, date FROM release_calendar WHERE date > DATE '2026-12-31') c
+LEFT JOIN h USING (release_id) LEFT JOIN n USING (release_id) ORDER BY c.release_id, c.date
+"""
+
+
 def release_calendar_with_data(
     spark: SparkSession, base: str, include_no_data: bool = True, release_id: int | None = None
 ) -> DataFrame:

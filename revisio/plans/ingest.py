@@ -251,23 +251,26 @@ MERGE_FIELDS = ["series_id", "realtime_start", "realtime_end", "title", "last_up
 
 
 def merge_series_catalog_updates(spark: SparkSession, base: str, batch_unit: str = "year",
-                                 out: str | None = None) -> DataFrame:
+                                 out: str | None = None, earlier: str | None = None) -> DataFrame:
     """Apply landed series documents batch by batch (by fetch time) to a stored series table.
 
     Each batch is parsed like the series ingest and merged by (series_id,
     realtime_start): a key is replaced only by a later (fetched_at, doc_id). Every
     merged version is written to its own folder and read back, which cuts the
-    lineage; the result does not depend on how the documents were split.
+    lineage; the result does not depend on how the documents were split. The last version
+    is ``out``/merged; a later call goes on from it when ``earlier`` names it.
     """
     t = Tables(spark, base)
     out = out or new_work_path(spark, "series-merge")
     docs = t.landed_docs.withColumn("_batch", F.date_trunc(batch_unit, "fetched_at"))
     batches = [r["_batch"] for r in docs.select("_batch").distinct().orderBy("_batch").collect()]
     cols = MERGE_FIELDS + ["fetched_at", "doc_id"]
-    stored = spark.createDataFrame([], ld.series_rows(t.landed_docs, keep_provenance=True).select(*cols).schema)
+    schema = ld.series_rows(t.landed_docs, keep_provenance=True).select(*cols).schema
+    stored = spark.read.parquet(earlier) if earlier else spark.createDataFrame([], schema)
     for i, b in enumerate(batches):
         update = ld.series_rows(docs.filter(F.col("_batch") == F.lit(b)).drop("_batch"), keep_provenance=True).select(*cols)
         merged = store.merge_by_key(stored, update, ["series_id", "realtime_start"], ["fetched_at", "doc_id"])
-        merged.write.mode("overwrite").parquet(f"{out}/v{i:05d}")
-        stored = spark.read.parquet(f"{out}/v{i:05d}")
+        path = f"{out}/merged" if i == len(batches) - 1 else f"{out}/v{i:05d}"
+        merged.write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
     return stored.select(*MERGE_FIELDS)

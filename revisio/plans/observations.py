@@ -364,6 +364,42 @@ FROM obs_revisions o JOIN s USING (series_id) WHERE o.realtime_end = {OPEN}
 """
 
 
+def release_observations_at_vintage(spark: SparkSession, base: str, vintage: str = "2020-06-30") -> DataFrame:
+    """Observations of every release as known on ``vintage``, with the releases' members of that day.
+
+    Later catalog rows and revisions never change the answer, so a backtest may rely on it.
+    """
+    t = Tables(spark, base)
+    members = cat.versions_as_of(t.series_catalog, "series_id", vintage).filter(F.col("release_id").isNotNull())
+    known = vt.as_of(t.obs_revisions, vintage)
+    return known.join(members.select("series_id", "release_id"), "series_id").select("release_id", "series_id", "date", "value")
+
+
+RELEASE_OBSERVATIONS_AT_VINTAGE_SQL = """
+WITH s AS (SELECT DISTINCT series_id, release_id FROM series_catalog
+           WHERE DATE '2020-06-30' BETWEEN realtime_start AND realtime_end AND release_id IS NOT NULL)
+SELECT DISTINCT s.release_id, o.series_id, o.date, o.value
+FROM obs_revisions o JOIN s USING (series_id) WHERE DATE '2020-06-30' BETWEEN o.realtime_start AND o.realtime_end
+"""
+
+
+def series_revision_triangle(spark: SparkSession, base: str) -> DataFrame:
+    """Every value with the numbers of the vintages at which it stood, counted from its date's first release."""
+    return vt.revision_triangle(Tables(spark, base).obs_revisions)
+
+
+SERIES_REVISION_TRIANGLE_SQL = """
+WITH o AS (SELECT DISTINCT series_id, date, realtime_start, realtime_end, value FROM obs_revisions),
+v AS (SELECT series_id, day, row_number() OVER (PARTITION BY series_id ORDER BY day) AS n
+      FROM (SELECT DISTINCT series_id, realtime_start AS day FROM o)),
+e AS (SELECT o.*, v.n AS last_n FROM o ASOF JOIN v ON o.series_id = v.series_id AND o.realtime_end >= v.day),
+b AS (SELECT e.*, v.n AS first_n FROM e JOIN v ON e.series_id = v.series_id AND e.realtime_start = v.day)
+SELECT series_id, date, first_n - MIN(first_n) OVER d AS first_number, last_n - MIN(first_n) OVER d AS last_number,
+       realtime_start AS vintage_date, value
+FROM b WINDOW d AS (PARTITION BY series_id, date)
+"""
+
+
 # --- growth inside vintages ------------------------------------------------------------------
 
 

@@ -5,9 +5,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from revisio.operators import analysis, catalog, resample
+from revisio.plans import ingest
 from revisio.plans.fetches import normalize_frame
 from revisio.session import stable_work_path
 from revisio.sources import landed, store
+from revisio.tables import load
+
+from .compare import sf_dir
 
 
 def test_sums_hold_tiny_and_huge_values(spark):
@@ -68,3 +72,15 @@ def test_work_path_does_not_depend_on_the_folder_for_remote_inputs(spark, tmp_pa
     before = stable_work_path(spark, "job", "s3a://bucket/table")
     monkeypatch.chdir(tmp_path)
     assert stable_work_path(spark, "job", "s3a://bucket/table") == before
+
+
+def test_a_later_merge_goes_on_from_the_stored_table(spark, tmp_path):
+    whole = ingest.merge_series_catalog_updates(spark, sf_dir("sf0.001"), out=f"{tmp_path}/first")
+    (tmp_path / "none").mkdir()
+    docs = load(spark, sf_dir("sf0.001"), "landed_docs")
+    docs.orderBy("fetched_at").limit(20).write.parquet(f"{tmp_path}/none/landed_docs.parquet")
+    again = ingest.merge_series_catalog_updates(
+        spark, f"{tmp_path}/none", out=f"{tmp_path}/second", earlier=f"{tmp_path}/first/merged"
+    )
+    assert whole.count() > 0
+    assert sorted(map(str, again.collect())) == sorted(map(str, whole.collect()))

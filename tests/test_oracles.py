@@ -21,10 +21,13 @@ CASES = [
     (observations.observations_new_and_revised, observations.OBSERVATIONS_NEW_AND_REVISED_SQL, {}),
     (observations.series_vintage_dates, observations.SERIES_VINTAGE_DATES_SQL, {}),
     (observations.release_observations, observations.RELEASE_OBSERVATIONS_SQL, {}),
+    (observations.release_observations_at_vintage, observations.RELEASE_OBSERVATIONS_AT_VINTAGE_SQL, {}),
+    (observations.series_revision_triangle, observations.SERIES_REVISION_TRIANGLE_SQL, {}),
     (observations.growth_by_vintage, observations.GROWTH_BY_VINTAGE_SQL, {}),
     (observations.first_release_growth, observations.FIRST_RELEASE_GROWTH_SQL, {}),
     (fetches.build_revision_history, fetches.BUILD_REVISION_HISTORY_SQL, {}),
     (fetches.latest_fetch_values, fetches.LATEST_FETCH_VALUES_SQL, {}),
+    (fetches.refetch_plan, fetches.REFETCH_PLAN_SQL, {}),
     (fetches.validate_fetch_log, fetches.VALIDATE_FETCH_LOG_SQL, {}),
     (fetches.store_revision_tables, fetches.STORE_REVISION_TABLES_SQL, {}),
     (analysis.align_series_wide, analysis.ALIGN_SERIES_WIDE_SQL, {}),
@@ -43,6 +46,7 @@ CASES = [
     (catalog.top_series_per_category, catalog.TOP_SERIES_PER_CATEGORY_SQL, {}),
     (catalog.releases_current, catalog.RELEASES_CURRENT_SQL, {}),
     (catalog.release_calendar_with_data, catalog.RELEASE_CALENDAR_WITH_DATA_SQL, {}),
+    (catalog.collection_schedule, catalog.COLLECTION_SCHEDULE_SQL, {"ordered": True}),
     (catalog.release_series, catalog.RELEASE_SERIES_SQL, {}),
     (catalog.release_sources, catalog.RELEASE_SOURCES_SQL, {}),
     (catalog.series_categories_lookup, catalog.SERIES_CATEGORIES_LOOKUP_SQL, {}),
@@ -53,6 +57,7 @@ CASES = [
     (catalog.series_updates, catalog.SERIES_UPDATES_SQL, {"ordered": True}),
     (catalog.validate_series_catalog, catalog.VALIDATE_SERIES_CATALOG_SQL, {}),
     (tags.tag_facets, tags.TAG_FACETS_SQL, {"ordered": True}),
+    (tags.tag_search, tags.TAG_SEARCH_SQL, {}),
     (tags.related_tags, tags.RELATED_TAGS_SQL, {}),
     (tags.series_by_tags, tags.SERIES_BY_TAGS_SQL, {}),
     (tags.series_tag_list, tags.SERIES_TAG_LIST_SQL, {}),
