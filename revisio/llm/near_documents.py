@@ -192,8 +192,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         texts.mapInArrow(_sketched, "doc_id long, n_shingles long, same binary, bands array<long>"), "sketches"
     )
     usable = found.filter("same IS NOT NULL AND doc_id IS NOT NULL")
-    # One document of each set of shingles; equal sets have equal bands.
-    first = usable.groupBy("same").agg(F.min("doc_id").alias("doc_id"))
+    # One document of each set of shingles; equal sets have equal bands. Read back from files, so
+    # that Spark can split the joins with it where one set has very many copies.
+    first = stored(usable.groupBy("same").agg(F.min("doc_id").alias("doc_id")), "first-copies")
     keys = usable.join(first, ["same", "doc_id"], "left_semi").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("site"), F.count("*").alias("n")).filter("n > 1")
     members = stored(keys.join(shared, "band").select("site", "doc_id", "n_shingles").distinct(), "sites")
