@@ -33,7 +33,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, and all that have none."""
-    groups = near_duplicates(docs).filter("doc_id IS NOT NULL").select("doc_id", "kept").distinct()
+    groups = near_duplicates(docs, percent=80).filter("doc_id IS NOT NULL").select("doc_id", "kept").distinct()
     kept = docs.join(groups.filter("NOT kept"), "doc_id", "left_anti")
     return kept.select(*docs.columns)
 

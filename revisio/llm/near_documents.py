@@ -179,7 +179,7 @@ def _still_open(members: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Two texts are linked when the shingles they share are at least ``percent`` of all
@@ -221,4 +221,4 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def near_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, with one document kept of each."""
-    return near_duplicates(load(spark, folder, "documents"))
+    return near_duplicates(load(spark, folder, "documents"), percent=85)

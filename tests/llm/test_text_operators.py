@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from revisio.llm import chat, mixing, near_documents, packing, pages, quality, shards, toxicity
 
 DOC = "doc_id long, text string, lang string, source string, score string"
@@ -17,8 +18,8 @@ def words(rng, n):
     return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
 
 
-@pytest.mark.parametrize("block_texts", [600, 3])
-def test_near_duplicates_match_brute_force(spark, monkeypatch, block_texts):
+@pytest.mark.parametrize("block_texts,percent", [(600, 85), (3, 85), (600, 80)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block_texts, percent):
     monkeypatch.setattr(near_documents, "BLOCK_TEXTS", block_texts)
     rng = random.Random(4)
     rows = [(0, None), (1, ""), (2, "one two"), (3, "ONE  two"), (4, "one two three")]
@@ -36,9 +37,9 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block_texts):
     sets, root = {i: shingles(t) for i, t in rows}, {i: i for i, _ in rows}
     for _ in rows:
         for a, b in itertools.combinations(sets, 2):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 root[a] = root[b] = min(root[a], root[b])
-    got = near_documents.near_duplicates(docs).collect()
+    got = near_documents.near_duplicates(docs, percent).collect()
     assert len(got) == len(rows) + 2
     for r in got:
         if r.doc_id is None:
@@ -47,6 +48,14 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block_texts):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), root[r.doc_id], root[r.doc_id] == r.doc_id)
 
 
+def test_pipeline_drops_copies_from_a_similarity_of_80_percent(spark):
+    text = words(random.Random(7), 104).split()
+    # Two changed words far apart leave 90 of 110 shingles in common, a similarity of 0.82.
+    near = [*text[:30], "new", *text[31:60], "new", *text[61:]]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(near)), (3, "apart")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [1, 3]
+
+
 def test_every_coordinate_of_a_sketch_is_filled():
     for n in (1, 2, 40, 5000):
         assert (near_documents.sketch(np.arange(1, n + 1, dtype=np.uint64)) != np.uint64(2**64 - 1)).all()
