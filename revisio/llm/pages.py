@@ -22,16 +22,23 @@ from pyspark.sql import functions as F
 from revisio.tables import load
 
 # Elements whose content is never text of the page.
-SILENT = "script|style|noscript|template|title|textarea|select|button|svg|math|iframe|object|canvas"
+SILENT = "script|style|noscript|template|title|textarea|select|button|svg|iframe|object|canvas"
+# A self-closed svg is empty; HTML ignores the slash in the other silent elements.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    rf"|<({SILENT})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.IGNORECASE | re.DOTALL,
 )
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp "
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark math q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
+# Parts of a formula, which stands in its sentence with a space between its parts.
+FORMULA = frozenset(
+    "annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+    "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
 CONTAINERS = frozenset(
     "address article aside blockquote details dialog div dl figure footer form header main menu nav ol section table ul".split()
 )
@@ -193,9 +200,9 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
         tag = tag.lower()
         if tag == "a":
             in_link = not closing
-        elif tag == "br":
+        elif tag == "br" or (tag in FORMULA and not closing):
             parts.append(" ")
-        elif tag not in INLINE:
+        elif tag not in INLINE and tag not in FORMULA:
             close_block()
             if tag not in CONTAINERS:
                 continue

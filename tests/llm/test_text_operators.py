@@ -83,6 +83,24 @@ def test_main_text_of_pages():
     assert pages.main_text(None, tree) == pages.main_text("<!-- open", tree) == ""
 
 
+@pytest.mark.parametrize(
+    "element,shown",
+    [
+        ("<svg-icon name='x'></svg-icon>", ""),
+        ("<button-group></button-group>", ""),
+        ("<svg class='x'/>", ""),
+        ("<svg/>", ""),
+        ("<svg title='a/'><text>Drawn</text></svg>", ""),
+        ("<button>Press</button>", ""),
+        ("<math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></math>", "x = 1 2"),
+    ],
+)
+def test_text_after_silent_elements_and_formulas_stays(element, shown):
+    page = f"<article><p>Before {element} after.</p><p>The end.</p></article><svg></svg><button></button>"
+    got = pages.main_text(page, pages.block_tree())
+    assert got.split() == f"Before {shown} after. The end.".split()
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = spark.range(0, 1003, 1, 7).withColumn("text", F.lit("same"))
     got = shards.shuffle_into_shards(rows, shards=10, block_rows=20).collect()
