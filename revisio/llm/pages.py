@@ -42,7 +42,7 @@ FORMULA = frozenset(
 CONTAINERS = frozenset(
     "address article aside blockquote details dialog div dl figure footer form header main menu nav ol section table ul".split()
 )
-NOISY_ELEMENTS = frozenset("nav footer aside form menu dialog".split())
+NOISY_ELEMENTS = frozenset("nav footer aside menu dialog".split())
 BODY_ELEMENTS = frozenset(("article", "main"))
 NOISY_NAMES = frozenset(
     "ad ads adv advert advertisement advertising adslot banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -50,6 +50,12 @@ NOISY_NAMES = frozenset(
     "popup promo promoted promotion recommended related replies reply respond share sharing sidebar signup skip social "
     "sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Of these, the names of sections that may hold article elements of their own, of advertisements, and of notices.
+THREADS = frozenset("comment comments disqus recommended related replies reply respond".split())
+ADVERTS = frozenset("ad ads advert advertisement advertising promo promoted promotion sponsor sponsored".split())
+NOTICES = frozenset("consent cookie cookies gdpr login modal newsletter notice overlay popup signup subscribe subscription".split())
+# Names that tell the topic or the state of a post: "category-cookies", "tag-navigation", "comments-open".
+TOPIC = re.compile(r"(?:post[-_])?(?:category|tag)[-_]|comments?-(?:open|closed)$")
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 UNSEEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 
@@ -158,22 +164,63 @@ def is_main_text(features: tuple, tree: tuple | bool) -> bool:
     return tree
 
 
-def announces_noise(tag: str, attributes: str) -> bool:
-    """Whether an element's name, class, id or role announces anything but main text."""
-    if tag in NOISY_ELEMENTS or (attributes and UNSEEN.search(attributes)):
-        return True
+def noisy_names(attributes: str) -> set[str]:
+    """The parts of an element's class, id and role that announce anything but main text."""
+    found: set[str] = set()
     for names in NAMED.findall(attributes):
         for name in "".join(names).lower().split():
             parts = re.split(r"[-_:]+", name)
-            if parts[0] not in ("has", "with", "no") and not NOISY_NAMES.isdisjoint(parts):
-                return True
-    return False
+            if parts[0] not in ("has", "with", "no", "overflow") and not TOPIC.match(name):
+                found |= NOISY_NAMES.intersection(parts)
+    return found
+
+
+class Suspect:
+    """An element that is noise by its names, or as a form, unless it holds the page's text."""
+
+    def __init__(self, tag: str, names: set[str]):
+        self.form = tag == "form"
+        self.names = names
+        self.has_article = self.has_title = False
+
+
+def page_wrappers(blocks: list[tuple], suspects: list[Suspect]) -> set[int]:
+    """The suspects that hold most of the page's unlinked words, and so are no noise.
+
+    Only suspects around an article element come into question, and, unless they are named
+    like notices, forms and what holds the title or all text. Comments and related articles
+    can be longer than the article; they count only where there is no other text.
+    """
+
+    def in_question(i: int, suspect: Suspect) -> bool:
+        if suspect.has_article:
+            return True
+        if not suspect.names.isdisjoint(THREADS | NOTICES):
+            return False
+        return suspect.form or suspect.has_title or all(i in within for _, _, _, within, _ in blocks)
+
+    around = {i for i, suspect in enumerate(suspects) if in_question(i, suspect)}
+    for never in (THREADS, frozenset()):
+        open_to = {i for i in around if never.isdisjoint(suspects[i].names)}
+        held = dict.fromkeys(open_to, 0.0)
+        total = 0.0
+        for text, links, noise, within, _ in blocks:
+            if not noise and open_to.issuperset(within):
+                words = len(text.split()) * (1 - links)
+                total += words
+                for i in within:
+                    held[i] += words
+        if total:
+            return {i for i in open_to if 2 * held[i] > total}
+    return set()
 
 
 def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
     """Text, share of words in links, open noisy elements and open article elements of each block."""
-    blocks: list[tuple[str, float, int, int]] = []
-    opened: list[tuple[str, bool, bool]] = []
+    blocks: list[tuple[str, float, int, tuple[int, ...], int]] = []
+    opened: list[tuple[str, bool, bool, bool]] = []
+    suspects: list[Suspect] = []
+    within: tuple[int, ...] = ()
     parts: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -183,7 +230,7 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             in_links = len(html.unescape(" ".join(linked)).split())
-            blocks.append((text, min(1.0, in_links / len(text.split())), noise, body))
+            blocks.append((text, min(1.0, in_links / len(text.split())), noise, within, body))
         parts.clear()
         linked.clear()
 
@@ -204,23 +251,38 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
             parts.append(" ")
         elif tag not in INLINE and tag not in FORMULA:
             close_block()
+            if tag == "h1" and not noise:
+                for i in within:
+                    suspects[i].has_title = True
             if tag not in CONTAINERS:
                 continue
             if not closing:
                 article = tag in BODY_ELEMENTS
                 # The header of a page is noise, that of an article holds its title.
-                noisy = announces_noise(tag, attributes) or (tag == "header" and not body)
-                opened.append((tag, noisy, article))
+                noisy = tag in NOISY_ELEMENTS or bool(UNSEEN.search(attributes)) or (tag == "header" and not body)
+                names = noisy_names(attributes) if attributes and not noisy else set()
+                if article:
+                    names &= THREADS | ADVERTS
+                suspect = not noisy and (tag == "form" or bool(names))
+                if suspect:
+                    within = (*within, len(suspects))
+                    suspects.append(Suspect(tag, names))
+                opened.append((tag, noisy, suspect, article))
                 noise, body = noise + noisy, body + article
+                if article and not noise:
+                    for i in within:
+                        suspects[i].has_article = True
             elif any(o[0] == tag for o in opened):
                 while True:
-                    name, noisy, article = opened.pop()
+                    name, noisy, suspect, article = opened.pop()
                     noise, body = noise - noisy, body - article
+                    within = within[:-1] if suspect else within
                     if name == tag:
                         break
     parts.append(page[at:])
     close_block()
-    return blocks
+    wrappers = page_wrappers(blocks, suspects) if suspects else set()
+    return [(text, links, noise + len(set(within) - wrappers), body) for text, links, noise, within, body in blocks]
 
 
 def main_text(page: str | None, tree: tuple | bool) -> str:

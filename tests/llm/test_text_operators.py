@@ -83,6 +83,36 @@ def test_main_text_of_pages():
     assert pages.main_text(None, tree) == pages.main_text("<!-- open", tree) == ""
 
 
+TALE = "The old mill by the river has not turned for years, yet its wheel is still in place and sound. " * 4
+NOTE = "Our visitors disagree with every word of this and say so at length, for many lines and without end. " * 9
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post category-cookies tag-navigation'><p>{}</p></article>",
+        "<div class='post hentry tag-navigation'><p>{}</p></div>",
+        "<div class='layout-sidebar-right'><div class='sidebar'>Our shop</div><article><p>{}</p></article></div>",
+        "<div class='layout-sidebar-right'><h1></h1><p>{}</p></div><div class='footer'>Our shop</div>",
+        "<form id='page'><nav>Our shop</nav><main><p>{}</p><form>Your name</form></main></form>",
+        "<form id='page'><div class='menu'>Our shop</div><p>{}</p></form>",
+        "<main class='navigation-top'><article class='sponsored'><p>{}</p></article></main>",
+        "<div class='modal-ready'><article><p>{}</p></article><div class='comments'><article>" + NOTE + "</article></div></div>",
+        "<article><p>{}</p></article><div id='comments'><article class='comment'>" + NOTE + "</article></div>",
+        "<article><p>{}</p></article><div class='related'><article>" + NOTE + "</article></div>",
+        "<article><p>{}</p><div class='cookie-notice'>" + NOTE + "</div></article>",
+        "<p>{}</p><div class='comments'><h1>Comments</h1>" + NOTE + "</div>",
+    ],
+)
+def test_elements_around_the_text_are_no_noise(page):
+    assert pages.main_text(page.format(TALE), pages.block_tree()) == TALE.strip()
+
+
+def test_pages_of_noise_alone_have_no_text():
+    for page in ("<div class='cookie-notice'>{}</div>", "<nav>Home</nav><div class='comments'>{}</div>", "<aside><article>{}</article></aside>"):
+        assert pages.main_text(page.format(NOTE), pages.block_tree()) == ""
+
+
 @pytest.mark.parametrize(
     "element,shown",
     [
