@@ -285,11 +285,30 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
     return [(text, links, noise + len(set(within) - wrappers), body) for text, links, noise, within, body in blocks]
 
 
+def is_marked(blocks: list[tuple], sizes: list[tuple], tree: tuple | bool) -> bool:
+    """Whether article elements hold the page's text: no less than the long texts outside them.
+
+    Short cards of other pages are often article elements too, next to a text in plain ones.
+    """
+    inside = outside = 0.0
+    found = False
+    for i, (_, _, noise, body) in enumerate(blocks):
+        words, links = sizes[i + 1]
+        if noise:
+            continue
+        if body:
+            found = True
+            inside += words * (1 - links)
+        elif is_main_text((0, 0, words, links, *sizes[i], *sizes[i + 2]), tree):
+            outside += words * (1 - links)
+    return found and inside >= outside
+
+
 def main_text(page: str | None, tree: tuple | bool) -> str:
     """The main text of one page, its blocks separated by an empty line."""
     blocks = text_blocks(page or "")
-    marked = any(body and not noise for _, _, noise, body in blocks)
     sizes = [(0, 0.0), *((len(text.split()), links) for text, links, _, _ in blocks), (0, 0.0)]
+    marked = is_marked(blocks, sizes, tree)
     kept = []
     for i, (text, _, noise, body) in enumerate(blocks):
         place = (1 if body else -1) if marked else 0

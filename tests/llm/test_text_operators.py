@@ -108,6 +108,22 @@ def test_elements_around_the_text_are_no_noise(page):
     assert pages.main_text(page.format(TALE), pages.block_tree()) == TALE.strip()
 
 
+CARDS = "<article><h3><a href='/'>Another tale</a></h3><p><a href='/'>Read it now</a></p></article>" * 4
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><p>{}</p></div>" + CARDS,
+        CARDS + "<div><p>{}</p></div>",
+        "<form id='page'><p>{}</p></form>" + CARDS,
+        "<article><p>{}</p></article>" + "<div>Our shop is open</div>" * 40,
+    ],
+)
+def test_article_elements_count_only_where_they_hold_the_text(page):
+    assert pages.main_text(page.format(TALE), pages.block_tree()) == TALE.strip()
+
+
 def test_pages_of_noise_alone_have_no_text():
     for page in ("<div class='cookie-notice'>{}</div>", "<nav>Home</nav><div class='comments'>{}</div>", "<aside><article>{}</article></aside>"):
         assert pages.main_text(page.format(NOTE), pages.block_tree()) == ""
