@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revisio.llm.common import stored
 from revisio.llm.mixing import mix_documents, with_domain, word_count
@@ -32,10 +33,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, and all that have none."""
-    groups = near_duplicates(docs, percent=80).filter("doc_id IS NOT NULL").select("doc_id", "kept").distinct()
-    kept = docs.join(groups.filter("NOT kept"), "doc_id", "left_anti")
-    return kept.select(*docs.columns)
+    """One document of each group of near duplicates, that of the smallest id, and all that have none.
+
+    Ids can be missing or come twice, so rows are compared and dropped by a number of their own.
+    It is stored with them, as another read could number them differently.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), percent=80)
+    groups = stored(groups.select(F.col("doc_id").alias("row"), "component_id"), "row-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return rows.join(groups.join(first, "row", "left_anti"), "row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -56,6 +56,16 @@ def test_pipeline_drops_copies_from_a_similarity_of_80_percent(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [1, 3]
 
 
+def test_pipeline_drops_copies_by_row(spark):
+    rng = random.Random(8)
+    a, b, c, d = (words(rng, 40) for _ in range(4))
+    # Id 2 stands for a copy and for a text of its own; one row is repeated, some have no id.
+    rows = [(2, a), (1, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d), (None, None), (4, ""), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect())
+    assert got == Counter([(1, a), (2, b), (3, c), (None, d), (None, None), (4, ""), (4, "")])
+
+
 def test_every_coordinate_of_a_sketch_is_filled():
     for n in (1, 2, 40, 5000):
         assert (near_documents.sketch(np.arange(1, n + 1, dtype=np.uint64)) != np.uint64(2**64 - 1)).all()
