@@ -17,7 +17,7 @@ from revisio.llm.common import stored
 from revisio.tables import load
 
 # Rows that are ordered together when a budget ends among them.
-SLICE_ROWS = 20_000
+SLICE_ROWS = 2_000
 
 DOCUMENT_WEIGHTS = {
     "domain": {"web": 0.5, "reference": 0.3, "community": 0.2},
@@ -73,11 +73,13 @@ def mix_sources(
 ) -> DataFrame:
     """The documents that meet ``budget`` tokens at the target weights, each with its ``epoch``.
 
-    ``docs`` is a stored table with ``tokens``, a count for each row. ``levels`` are columns from the top of the tree to its leaves; null names are nodes
-    like others. ``weights`` must be above zero. Without ``budget`` as many tokens are taken
-    as the table holds. A leaf gives each document at most ``max_epochs`` times, in a new order each epoch;
-    it stops with the document that reaches its budget, so it exceeds the budget by less
-    than one document. A leaf without any token gives nothing.
+    ``docs`` has ``tokens``, a count for each row; it is read several times, and only names,
+    counts and keys ever move. ``levels`` are columns from the top of the tree to its leaves; null
+    names are nodes like others. ``weights`` must be above zero. Without ``budget`` as many tokens
+    are taken as the table holds. A leaf gives each document at most ``max_epochs`` times, in a new
+    order each epoch; it stops with the document that reaches its budget, so it exceeds the budget
+    by less than one document. Rows equal in ``key`` and ``tokens`` are taken together. A leaf
+    without any token gives nothing.
     """
     names = [f"_{i}" for i in range(len(levels))]
     nodes = {n: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("null")) for n, c in zip(names, levels, strict=True)}
@@ -120,18 +122,21 @@ def mix_sources(
         .filter("rest > 0 AND _before <= rest AND _before + _sum > rest")
         .select(*names, F.col("_slice").alias("_end"), "_before")
     )
+    # In that slice, the sum up to each spot tells the last one that the budget pays for.
     planned = dealt(stored(plan.join(ends, names, "left"), "budget-ends"))
-    epochs = F.col("full_epochs") + F.when(F.col("_slice") < F.col("_end"), 1).otherwise(0)
-    whole = planned.withColumn("epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(1).cast("long"), epochs))))
     within = Window.partitionBy(*names).orderBy("_spot").rowsBetween(Window.unboundedPreceding, -1)
-    last = (
+    paid = (
         planned.filter("_slice = _end")
-        .withColumn("_sofar", F.col("_before") + F.coalesce(F.sum("tokens").over(within), F.lit(0)))
+        .groupBy(*names, "_spot", "_before", "rest")
+        .agg(F.sum("tokens").alias("_sum"))
+        .withColumn("_sofar", F.col("_before") + F.coalesce(F.sum("_sum").over(within), F.lit(0)))
         .filter("_sofar < rest")
-        .withColumn("epoch", F.col("full_epochs") + 1)
     )
-    kept = [*docs.drop("epoch").columns, F.col("epoch").cast("int").alias("epoch")]
-    return whole.select(*kept).unionByName(last.select(*kept))
+    last = stored(paid.groupBy(*names).agg(F.max("_spot").alias("_last")), "last-spots")
+    partial = F.expr("_slice < _end OR _slice = _end AND _spot <= _last")
+    epochs = F.col("full_epochs") + F.when(partial, 1).otherwise(0)
+    epoch = F.explode(F.when(epochs > 0, F.sequence(F.lit(1), epochs.cast("int"))))
+    return planned.join(last, names, "left").select(*docs.drop("epoch").columns, epoch.alias("epoch"))
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
@@ -143,8 +148,8 @@ def with_domain(docs: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``domain``, ``tokens`` and ``epoch``, mixed at the standard weights."""
-    return mix_sources(stored(docs, "counted"), ["domain", "lang", "source"], DOCUMENT_WEIGHTS)
+    """``docs`` with ``epoch``, mixed at the standard weights of ``domain``, ``lang`` and ``source`` by ``tokens``."""
+    return mix_sources(docs, ["domain", "lang", "source"], DOCUMENT_WEIGHTS)
 
 
 def word_count() -> Column:
@@ -155,4 +160,4 @@ def word_count() -> Column:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the standard mixture takes, in which epoch, and the tokens of each."""
     docs = with_domain(load(spark, folder, "documents"))
-    return mix_documents(docs.select("doc_id", "domain", "lang", "source", word_count()))
+    return mix_documents(stored(docs.select("doc_id", "domain", "lang", "source", word_count()), "counted"))

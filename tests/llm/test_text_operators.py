@@ -216,3 +216,31 @@ def test_shortages_go_to_siblings_first(spark):
     got = mixing.mix_sources(docs, ["top", "leaf"], {"top": {"a": 1.0, "b": 1.0}}, budget=1000, max_epochs=1).collect()
     assert Counter((r.top, r.leaf) for r in got) == {("a", "x"): 50, ("b", "x"): 1, ("b", "y"): 49}
     assert len({r.doc_id for r in got}) == 100
+
+
+def test_stages_return_the_columns_they_get(spark, tmp_path):
+    rng = random.Random(9)
+    columns = "doc_id long, text string, lang string, source string, score string, tokens string, domain string, row string, epoch int, document int"
+    rows = [(n, words(rng, 30), "en", f"s{n % 3}", "a", "b", "c", "d", 7, 8) for n in range(40)] + [(None,) * 10]
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/a b/documents.parquet")
+    spark.createDataFrame([(n, n % 2, 0) for n in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/a b/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/a b/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, f"{tmp_path}/a b")
+        assert kept.columns == docs.columns, name
+        assert {tuple(r) for r in kept.collect()} <= set(rows), name
+    empty = docs.limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, f"{tmp_path}/a b").collect() == [], name
+
+
+def test_budgets_end_within_one_document(spark):
+    rng = random.Random(10)
+    rows = [(n, rng.choice(["x", None]), rng.randint(0, 9)) for n in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, leaf string, tokens long").repartition(5)
+    got = mixing.mix_sources(docs, ["leaf"], {}, budget=60_000.0, max_epochs=3).collect()
+    totals = {leaf: sum(r.tokens for r in got if r.leaf == leaf) for leaf in ("x", None)}
+    assert all(30_000 <= total < 30_009 for total in totals.values())
+    times = Counter(r.doc_id for r in got)
+    full = {leaf: 30_000 // sum(t for _, at, t in rows if at == leaf) for leaf in ("x", None)}
+    assert all(full[leaf] <= times[n] <= full[leaf] + 1 for n, leaf, _ in rows)
