@@ -56,6 +56,12 @@ def native_of(code: str) -> str:
     return c
 
 
+def native_codes(code: Column) -> Column:
+    """As :func:`native_of` for a column of codes in lower case; NULL for unknown ones."""
+    family = F.when(code.isin(*CALENDAR_CODES), code).when(code.isin(*WEEK_ENDS), "w")
+    return family.when(code.isin(*FORTNIGHT_ANCHORS), "bw")
+
+
 def _literal_bucket(date: Column, code: str) -> Column:
     c = normalise_code(code)
     if c == "d":

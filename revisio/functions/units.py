@@ -26,7 +26,10 @@ def pct_change(x: Column, base: Column) -> Column:
     return F.lit(100.0) * (safe_ratio(x, base) - F.lit(1.0))
 
 
-def unit_value(code: str, x: Column, p: Column, y: Column, n: Column) -> Column:
+def unit_value(code: str | Column, x: Column, p: Column, y: Column, n: Column) -> Column:
+    """The ``code`` transform of one value; a column of codes in lower case gives each row its own."""
+    if isinstance(code, Column):
+        return F.coalesce(*(F.when(code == c, unit_value(c, x, p, y, n)) for c in UNIT_CODES))
     c = code.strip().lower()
     if c == "lin":
         return x

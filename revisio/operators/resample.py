@@ -55,10 +55,17 @@ def resample_by_request(values: DataFrame, requests: DataFrame, keys: tuple[str,
     The request table is joined on the series key (Catalyst broadcasts it when its
     size statistics allow), so one job serves any mix of targets.
     """
-    joined = values.join(requests, list(keys))
+    return resample_each(values.join(requests, list(keys)), (*keys, "target"))
+
+
+def resample_each(values: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Convert every row to the ``target`` frequency and by the ``method`` it carries.
+
+    Rows of one group of ``keys`` must agree on both.
+    """
     return (
-        joined.withColumn("period", periods.bucket("date", F.col("target")))
-        .groupBy(*keys, "target", "period")
+        values.withColumn("period", periods.bucket("date", F.col("target")))
+        .groupBy(*keys, "period")
         .agg(_aggregate(F.col("method")).alias("value"), F.count("value").alias("n_obs"))
     )
 

@@ -51,7 +51,7 @@ def with_neighbours(values: DataFrame, freq_col: str = "frequency_short", keys:
     return indexed.withColumn("p", p).withColumn("y", y).drop("_idx")
 
 
-def apply_units(values: DataFrame, code: str, freq_col: str = "frequency_short",
+def apply_units(values: DataFrame, code: str | Column, freq_col: str = "frequency_short",
                 keys: tuple[str, ...] = ("series_id",), daily_periods: int = 260) -> DataFrame:
     """Replace ``value`` by the ``code`` transform (lin, chg, ch1, pch, pc1, pca, cch, cca, log)."""
     nb = with_neighbours(values, freq_col, keys)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analysis as an
 from ..operators import catalog as cat
+from ..operators import forecasts as fc
 from ..operators import vintages as vt
 from ..tables import Tables
 
@@ -134,3 +137,30 @@ zz AS (SELECT series_id, day, CASE WHEN k >= 2 AND sd > scale * 1e-12 THEN surpr
 SELECT day AS release_day, COUNT(DISTINCT series_id) AS n_series, AVG(z) AS surprise_index
 FROM zz WHERE z IS NOT NULL GROUP BY day
 """
+
+
+def forecast_backtest(spark: SparkSession, base: str, first: int = 2000, last: int = 2025) -> DataFrame:
+    """A line from each value to the next, refitted every year-end, against the next first release."""
+    t = Tables(spark, base)
+    return fc.forecast_backtest(t.obs_revisions, [dt.date(year, 12, 31) for year in range(first, last + 1)])
+
+
+FORECAST_BACKTEST_SQL = """
+WITH t AS (SELECT make_date(CAST(y AS INTEGER), 12, 31) AS vintage FROM range(2000, 2026) r(y)),
+o AS (SELECT DISTINCT series_id, date, realtime_start, realtime_end, value FROM obs_revisions),
+k AS (SELECT o.series_id, t.vintage, o.date, o.value AS x, lag(o.value) OVER (PARTITION BY o.series_id, t.vintage ORDER BY o.date) AS p
+      FROM o JOIN t ON t.vintage BETWEEN o.realtime_start AND o.realtime_end WHERE o.value IS NOT NULL),
+s AS (SELECT series_id, vintage, COUNT(p) AS n_pairs, arg_max(x, date) AS last_value, MAX(date) AS last_date,
+             AVG(x) FILTER (WHERE p IS NOT NULL) AS mx, AVG(p) AS mp, MIN(p) = MAX(p) AS flat FROM k GROUP BY ALL),
+b AS (SELECT k.series_id, k.vintage, SUM((k.x - s.mx) * (k.p - s.mp)) / NULLIF(SUM((k.p - s.mp) ^ 2), 0) AS slope
+      FROM k JOIN s USING (series_id, vintage) WHERE k.p IS NOT NULL GROUP BY ALL),
+f AS (SELECT series_id, date, MIN(realtime_start) AS released, arg_min(value, realtime_start) FILTER (WHERE value IS NOT NULL) AS v,
+             MIN(realtime_start) FILTER (WHERE value IS NOT NULL) AS valued FROM o GROUP BY ALL),
+a AS (SELECT s.series_id, s.vintage, MIN(f.date) AS target_date FROM s JOIN f ON f.series_id = s.series_id
+      AND f.date > s.last_date AND f.released > s.vintage GROUP BY ALL)
+SELECT s.series_id, s.vintage, s.n_pairs, s.last_value,
+       CASE WHEN s.n_pairs >= 3 AND NOT s.flat THEN s.mx + b.slope * (s.last_value - s.mp) END AS forecast,
+       a.target_date, CASE WHEN f.released = f.valued THEN f.v END AS actual
+FROM s LEFT JOIN b USING (series_id, vintage) LEFT JOIN a USING (series_id, vintage)
+LEFT JOIN f ON f.series_id = s.series_id AND f.date = a.target_date
+"""

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import vintages as vt
+from ..operators.graphs import reachable
 from ..session import new_work_path
 from ..sources import landed as ld
 from ..sources import store
@@ -233,8 +235,6 @@ SELECT release_id, element_id, parent_id, depth, name, series_id FROM tree
 
 def release_table_tree(spark: SparkSession, base: str) -> DataFrame:
     """Each release table tree from its roots, with depth and each series line's latest value."""
-    from ..operators import vintages as vt
-
     t = Tables(spark, base)
     els = ingest_release_table_docs(spark, base)
     tree = spark.sql(TREE_SQL, els=els)
@@ -247,6 +247,26 @@ def release_table_tree(spark: SparkSession, base: str) -> DataFrame:
     return out.select("release_id", "element_id", "parent_id", "depth", "name", "series_id", "obs_date", "value")
 
 
+def release_table_sections(spark: SparkSession, base: str, start: int | None = None,
+                           observation_date: str = "2020-01-01") -> DataFrame:
+    """What lies below an element of a release table, with each line's value of one observation date.
+
+    Without ``start``, every element is one in turn. Elements have their least depth below the start.
+    """
+    t = Tables(spark, base)
+    els = ingest_release_table_docs(spark, base)
+    starts = els.select("release_id", F.col("element_id").alias("start"))
+    if start is not None:
+        starts = starts.filter(F.col("start") == start)
+    links = els.select("release_id", F.col("parent_id").alias("parent"), F.col("element_id").alias("child"))
+    below = reachable(links, starts, within=("release_id",)).withColumnsRenamed({"start": "start_id", "node": "element_id"})
+    values = vt.current(t.obs_revisions.filter(F.col("date") == F.lit(observation_date).cast("date")))
+    lines = els.select("release_id", "element_id", "name", "series_id").join(values.select("series_id", "value"), "series_id", "left")
+    return below.join(lines, ["release_id", "element_id"]).select(
+        "release_id", "start_id", "element_id", "depth", "name", "series_id", "value"
+    )
+
+
 MERGE_FIELDS = ["series_id", "realtime_start", "realtime_end", "title", "last_updated", "popularity"]
 
 

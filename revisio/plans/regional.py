@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.units import pct_change
 from ..operators import catalog as cat
 from ..operators import regional as rg
+from ..operators import resample as rs
 from ..operators import transforms as tr
 from ..operators import vintages as vt
 from ..tables import Tables
@@ -41,17 +42,23 @@ SELECT m.series_id, m.series_group, m.region_type, r.min_date, r.max_date FROM m
 """
 
 
+def _latest_cross_sections(t: Tables) -> DataFrame:
+    members = rg.group_members(cat.current_series(t.series_catalog))
+    return rg.cross_section(members, vt.current(t.obs_revisions), t.region_shapes)
+
+
 def regional_cross_section(spark: SparkSession, base: str) -> DataFrame:
     """Latest cross-section of every regional group on its shapes (shapes without data kept)."""
     t = Tables(spark, base)
-    members = rg.group_members(cat.current_series(t.series_catalog))
-    return rg.cross_section(members, vt.current(t.obs_revisions), t.region_shapes)
+    return rg.with_geometry(_latest_cross_sections(t), t.region_shapes).drop("geometry_type").select(
+        "series_group", "feature_id", "name", "date", "series_id", "value", "geometry"
+    )
 
 
 def regional_map(spark: SparkSession, base: str) -> DataFrame:
-    """The latest cross-sections with geometry attached last, ready for a map."""
+    """The latest cross-sections with kind and text of each geometry attached last, ready for a map."""
     t = Tables(spark, base)
-    return rg.with_geometry(regional_cross_section(spark, base), t.region_shapes)
+    return rg.with_geometry(_latest_cross_sections(t), t.region_shapes)
 
 
 REGIONAL_CROSS_SECTION_SQL = f"""
@@ -61,7 +68,7 @@ cur AS (SELECT DISTINCT series_id, date, value FROM obs_revisions WHERE realtime
 g AS (SELECT m.series_group, MAX(m.region_type) AS region_type FROM m GROUP BY ALL),
 d AS (SELECT m.series_group, MAX(c.date) AS date FROM cur c JOIN m USING (series_id) WHERE c.value IS NOT NULL GROUP BY ALL),
 byname AS (SELECT series_group, region_name AS name, MAX(series_id) AS series_id FROM m WHERE region_name IS NOT NULL GROUP BY ALL)
-SELECT g.series_group, s.feature_id, s.name, d.date, b.series_id, c.value
+SELECT g.series_group, s.feature_id, s.name, d.date, b.series_id, c.value, s.geometry
 FROM g LEFT JOIN d USING (series_group) JOIN region_shapes s ON s.region_type = g.region_type
 LEFT JOIN byname b ON b.series_group = g.series_group AND b.name = s.name
 LEFT JOIN cur c ON c.series_id = b.series_id AND c.date = d.date
@@ -106,3 +113,41 @@ FROM d JOIN g USING (series_group) JOIN region_shapes s ON s.region_type = g.reg
 LEFT JOIN byname b ON b.series_group = d.series_group AND b.name = s.name
 LEFT JOIN p ON p.series_id = b.series_id AND p.date = d.date
 """
+
+
+def regional_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly growth of every region of every group, whatever its frequency, beside the group's mean.
+
+    Members of any frequency meet on yearly averages. The mean takes in members without a
+    shape; shapes without a member stay, with nothing but the mean.
+    """
+    t = Tables(spark, base)
+    members = rg.group_members(cat.current_series(t.series_catalog))
+    values = vt.current(t.obs_revisions, cluster=("series_id",)).join(members.select("series_id"), "series_id", "left_semi")
+    yearly = tr.shifted_by_months(rs.resample(values, "a", "avg"), 12)
+    grown = yearly.select("series_id", "period", "value", pct_change(F.col("value"), F.col("base")).alias("growth"))
+    years = grown.join(members.select("series_id", "series_group"), "series_id").groupBy("series_group", "period").agg(
+        F.avg("growth").alias("group_growth"), F.count("value").alias("known")
+    )
+    shapes = rg.shapes_of_groups(rg.group_region_types(members), t.region_shapes)
+    matched = shapes.join(rg.member_by_name(members), ["series_group", "name"], "left")
+    grid = years.filter("known > 0").join(matched, "series_group")
+    return grid.join(grown, ["series_id", "period"], "left").select(
+        "series_group", "period", "feature_id", "series_id", "value", "growth", "group_growth"
+    )
+
+
+REGIONAL_PERFORMANCE_SQL = f"""
+WITH m AS (SELECT DISTINCT series_id, series_group, region_type, region_name FROM series_catalog
+           WHERE realtime_end = {OPEN} AND series_group IS NOT NULL),
+y AS (SELECT series_id, CAST(date_trunc('year', date) AS DATE) AS period, AVG(value) AS value
+      FROM (SELECT DISTINCT series_id, date, value FROM obs_revisions WHERE realtime_end = {OPEN}) JOIN m USING (series_id) GROUP BY ALL),
+g AS (SELECT a.*, CASE WHEN b.value <> 0 THEN 100 * (a.value / b.value - 1) END AS growth
+      FROM y a LEFT JOIN y b ON b.series_id = a.series_id AND b.period = CAST(a.period - INTERVAL 12 MONTH AS DATE)),
+h AS (SELECT series_group, period, AVG(growth) AS group_growth FROM g JOIN m USING (series_id) GROUP BY ALL HAVING COUNT(value) > 0),
+n AS (SELECT series_group, region_name AS name, MAX(series_id) AS series_id FROM m GROUP BY ALL)
+SELECT h.series_group, h.period, s.feature_id, n.series_id, g.value, g.growth, h.group_growth
+FROM h JOIN (SELECT DISTINCT series_group, region_type FROM m) r USING (series_group) JOIN region_shapes s USING (region_type)
+LEFT JOIN n ON n.series_group = h.series_group AND n.name = s.name
+LEFT JOIN g ON g.series_id = n.series_id AND g.period = h.period
+"""

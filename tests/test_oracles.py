@@ -2,7 +2,8 @@
 
 import pytest
 
-from revisio.plans import analysis, archive, catalog, fetches, ingest, observations, regional, search, streams, tags
+from revisio.functions import units
+from revisio.plans import analysis, archive, catalog, dashboards, fetches, ingest, observations, regional, search, streams, tags
 
 from .compare import assert_same, duck, sf_dir
 
@@ -36,6 +37,9 @@ CASES = [
     (analysis.revision_summary, analysis.REVISION_SUMMARY_SQL, {}),
     (analysis.point_in_time_join, analysis.POINT_IN_TIME_JOIN_SQL, {}),
     (analysis.surprise_index, analysis.SURPRISE_INDEX_SQL, {}),
+    (analysis.forecast_backtest, analysis.FORECAST_BACKTEST_SQL, {}),
+    (dashboards.category_breadth, dashboards.CATEGORY_BREADTH_SQL, {}),
+    (dashboards.indicator_dashboard, dashboards.INDICATOR_DASHBOARD_SQL, {}),
     (catalog.current_series_metadata, catalog.CURRENT_SERIES_METADATA_SQL, {}),
     (catalog.series_metadata_as_of, catalog.SERIES_METADATA_AS_OF_SQL, {}),
     (catalog.category_lookup, catalog.CATEGORY_LOOKUP_SQL, {}),
@@ -73,6 +77,7 @@ CASES = [
     (regional.region_shape_set, regional.REGION_SHAPE_SET_SQL, {}),
     (regional.series_group_range, regional.SERIES_GROUP_RANGE_SQL, {}),
     (regional.regional_cross_section, regional.REGIONAL_CROSS_SECTION_SQL, {}),
+    (regional.regional_performance, regional.REGIONAL_PERFORMANCE_SQL, {}),
     (regional.regional_data_transformed, regional.REGIONAL_DATA_TRANSFORMED_SQL, {}),
     (archive.archive_flatten_records, archive.ARCHIVE_FLATTEN_RECORDS_SQL, {}),
     (archive.archive_record_lookup, archive.ARCHIVE_RECORD_LOOKUP_SQL, {}),
@@ -98,3 +103,15 @@ CASES = [
 def test_matches_reference_sql(spark, folder, query, sql, opts):
     base = sf_dir(folder)
     assert_same(query(spark, base), duck(base), sql, ordered=opts.get("ordered", False))
+
+
+@pytest.mark.parametrize("code", units.UNIT_CODES)
+def test_every_unit_code_matches_reference_sql(spark, code):
+    base = sf_dir("odd")
+    assert_same(observations.unit_transforms(spark, base, code), duck(base), observations.unit_transforms_sql(code))
+
+
+@pytest.mark.parametrize(("code", "method"), [("m", "eop"), ("q", "sum"), ("a", "avg"), ("wef", "avg"), ("bwem", "sum"), ("sa", "eop")])
+def test_conversions_match_reference_sql(spark, code, method):
+    base = sf_dir("odd")
+    assert_same(observations.frequency_conversion(spark, base, code, method), duck(base), observations.frequency_conversion_sql(code, method))
