@@ -12,6 +12,7 @@ from ..operators.graphs import reachable
 from ..session import new_work_path
 from ..sources import landed as ld
 from ..sources import store
+from ..sources.parts import PartedTable
 from ..tables import Tables
 
 
@@ -274,23 +275,23 @@ def merge_series_catalog_updates(spark: SparkSession, base: str, batch_unit: str
                                  out: str | None = None, earlier: str | None = None) -> DataFrame:
     """Apply landed series documents batch by batch (by fetch time) to a stored series table.
 
-    Each batch is parsed like the series ingest and merged by (series_id,
-    realtime_start): a key is replaced only by a later (fetched_at, doc_id). Every
-    merged version is written to its own folder and read back, which cuts the
-    lineage; the result does not depend on how the documents were split. The last version
-    is ``out``/merged; a later call goes on from it when ``earlier`` names it.
+    Each batch is parsed like the series ingest and merged by (series_id, realtime_start): a
+    key is replaced only by a later (fetched_at, doc_id). A batch rewrites only the parts of the
+    table that its series lie in, and the result does not depend on how the documents were split.
+    The table is ``out``/merged; a later call goes on from it when ``earlier`` names it.
     """
     t = Tables(spark, base)
-    out = out or new_work_path(spark, "series-merge")
-    docs = t.landed_docs.withColumn("_batch", F.date_trunc(batch_unit, "fetched_at"))
-    batches = [r["_batch"] for r in docs.select("_batch").distinct().orderBy("_batch").collect()]
     cols = MERGE_FIELDS + ["fetched_at", "doc_id"]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return store.newest_per_key(rows, ["series_id", "realtime_start"], ["fetched_at", "doc_id"])
+
+    merged = PartedTable(out or new_work_path(spark, "series-merge"), "merged", newest)
     schema = ld.series_rows(t.landed_docs, keep_provenance=True).select(*cols).schema
-    stored = spark.read.parquet(earlier) if earlier else spark.createDataFrame([], schema)
-    for i, b in enumerate(batches):
-        update = ld.series_rows(docs.filter(F.col("_batch") == F.lit(b)).drop("_batch"), keep_provenance=True).select(*cols)
-        merged = store.merge_by_key(stored, update, ["series_id", "realtime_start"], ["fetched_at", "doc_id"])
-        path = f"{out}/merged" if i == len(batches) - 1 else f"{out}/v{i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-    return stored.select(*MERGE_FIELDS)
+    if earlier:
+        merged.add(spark.read.parquet(earlier).select(*cols), "earlier")
+    start = F.date_trunc(batch_unit, "fetched_at")
+    for row in t.landed_docs.select(start.alias("start")).distinct().orderBy("start").collect():
+        update = ld.series_rows(t.landed_docs.filter(start == F.lit(row.start)), keep_provenance=True)
+        merged.add(update.select(*cols), f"{row.start:%Y-%m-%d-%H}")
+    return merged.read(spark, schema).select(*MERGE_FIELDS)

@@ -27,8 +27,8 @@ SELECT DISTINCT series_id, last_updated FROM series_catalog WHERE last_updated I
 
 
 def revision_history_stream(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
-    """The fetch log as a stream into an append-only snapshot log; intervals derived from it."""
+    """The fetch log as a stream into a stored revision history, changed in parts by each batch."""
     t = Tables(spark, base)
     src = t.path("fetch_log")
     root = stable_work_path(spark, "revision-stream", src)
-    return feeds.run_revision_stream(spark, src, f"{root}/log", f"{root}/checkpoint", files_per_batch)
+    return feeds.run_revision_stream(spark, src, f"{root}/history", f"{root}/checkpoint", files_per_batch)

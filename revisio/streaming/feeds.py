@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import vintages as vt
+from ..sources.history import add_fetches, read_history
 
 
 def stream_path(path: str) -> str:
@@ -56,38 +56,23 @@ def run_update_feed(spark: SparkSession, source_path: str, sink: str, checkpoint
     return spark.read.schema("series_id string, last_updated timestamp").parquet(sink)
 
 
-def append_snapshot_batch(log_path: str):
-    """foreachBatch handler: the raw rows of batch ``batch_id`` go to their own folder.
-
-    The folder is named by the batch id and overwritten on a replay, so a batch
-    that is re-run after a failure lands exactly once.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-
-    return handle
-
-
-def run_revision_stream(spark: SparkSession, source_path: str, log_path: str, checkpoint: str,
+def run_revision_stream(spark: SparkSession, source_path: str, history: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Stream the fetch log into a snapshot log, then derive the interval table from the log.
+    """Stream the fetch log into the stored revision history under ``history``, and read it back.
 
-    No watermark on ``date``: any period can be revised at any time, so every
-    snapshot is kept in the log and the intervals are rebuilt from all of it.
+    No watermark on ``date``: any period can be revised at any time. Each batch changes only the
+    parts of the history that its series lie in. It goes by its batch id, so one that is run
+    again after a failure lands exactly once.
     """
-    schema = spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(source_path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
         reader.parquet(stream_path(source_path))
-        .writeStream.foreachBatch(append_snapshot_batch(log_path))
+        .writeStream.foreachBatch(lambda batch, batch_id: add_fetches(history, batch, str(batch_id)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    log = spark.read.schema(schema).parquet(log_path)
-    intervals, _ = vt.build_revision_history(log)
-    return intervals
+    return read_history(spark, history)

@@ -3,7 +3,7 @@
 import pytest
 
 from revisio.functions import units
-from revisio.plans import analysis, archive, catalog, dashboards, fetches, ingest, observations, regional, search, streams, tags
+from revisio.plans import analysis, archive, catalog, dashboards, downloads, fetches, ingest, observations, regional, search, streams, tags
 
 from .compare import assert_same, duck, sf_dir
 
@@ -22,6 +22,7 @@ CASES = [
     (observations.observations_new_and_revised, observations.OBSERVATIONS_NEW_AND_REVISED_SQL, {}),
     (observations.series_vintage_dates, observations.SERIES_VINTAGE_DATES_SQL, {}),
     (observations.release_observations, observations.RELEASE_OBSERVATIONS_SQL, {}),
+    (downloads.release_download_pages, downloads.RELEASE_DOWNLOAD_PAGES_SQL, {}),
     (observations.release_observations_at_vintage, observations.RELEASE_OBSERVATIONS_AT_VINTAGE_SQL, {}),
     (observations.series_revision_triangle, observations.SERIES_REVISION_TRIANGLE_SQL, {}),
     (observations.growth_by_vintage, observations.GROWTH_BY_VINTAGE_SQL, {}),
