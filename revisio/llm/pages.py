@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,11 +24,15 @@ from revisio.tables import load
 
 # Elements whose content is never text of the page.
 SILENT = "script|style|noscript|template|title|textarea|select|button|svg|iframe|object|canvas"
-# A self-closed svg is empty; HTML ignores the slash in the other silent elements.
+# What stands between a tag's name and its end. A quote opens a value only after an equals sign;
+# elsewhere it is a letter like others. Nothing here is ever read twice, however broken the page.
+ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|))*+"
+# A self-closed svg is empty; HTML ignores the slash in the other silent elements. What is never
+# closed ends with the page.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
-    rf"|<({SILENT})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>"
+    rf"|<({SILENT})(?=[\s/>]){ATTRIBUTES}(?:>.*?(?:</\1(?=[\s/>]){ATTRIBUTES}(?:>|\Z)|\Z)|\Z)"
+    rf"|<(?:[!?]|/(?![a-z]))[^>]*+(?:>|\Z)|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 INLINE = frozenset(
@@ -50,7 +55,19 @@ NOISY_NAMES = frozenset(
     "popup promo promoted promotion recommended related replies reply respond share sharing sidebar signup skip social "
     "sponsor sponsored subscribe subscription toolbar widget".split()
 )
-# Of these, the names of sections that may hold article elements of their own, of advertisements, and of notices.
+# Names that also begin or end those of topics ("share-price", "social-policy"). In a compound they
+# count only beside other noisy names and words for places and parts of a page.
+TOPICAL = frozenset(
+    "banner comment hidden login menu navigation notice overlay promotion recommended related reply respond share sharing "
+    "skip social subscription".split()
+)
+PLACES = frozenset(
+    "area article articles bar block body bottom box btn button buttons center col column container content desktop entry "
+    "fixed form global group header icon icons inner item items js left link links list main message mobile module outer "
+    "page panel popup post posts primary region right row secondary section site sticky story stories text title to top "
+    "ul wrap wrapper".split()
+)
+# Of the noisy names, those of sections that may hold article elements of their own, of advertisements, and of notices.
 THREADS = frozenset("comment comments disqus recommended related replies reply respond".split())
 ADVERTS = frozenset("ad ads advert advertisement advertising promo promoted promotion sponsor sponsored".split())
 NOTICES = frozenset("consent cookie cookies gdpr login modal newsletter notice overlay popup signup subscribe subscription".split())
@@ -171,17 +188,24 @@ def noisy_names(attributes: str) -> set[str]:
         for name in "".join(names).lower().split():
             parts = re.split(r"[-_:]+", name)
             if parts[0] not in ("has", "with", "no", "overflow") and not TOPIC.match(name):
-                found |= NOISY_NAMES.intersection(parts)
+                noisy = NOISY_NAMES.intersection(parts)
+                plain = all(part in NOISY_NAMES or part in PLACES or not part.isalpha() for part in parts)
+                found |= noisy if plain else noisy - TOPICAL
     return found
 
 
 class Suspect:
-    """An element that is noise by its names, or as a form, unless it holds the page's text."""
+    """An element that is noise by its names, or as a form, unless it holds the page's text.
 
-    def __init__(self, tag: str, names: set[str]):
+    ``outer`` is the number of the next such element around it, -1 if there is none.
+    """
+
+    def __init__(self, tag: str, names: set[str], outer: int):
         self.form = tag == "form"
         self.names = names
+        self.outer = outer
         self.has_article = self.has_title = False
+        self.blocks = 0
 
 
 def page_wrappers(blocks: list[tuple], suspects: list[Suspect]) -> set[int]:
@@ -191,36 +215,54 @@ def page_wrappers(blocks: list[tuple], suspects: list[Suspect]) -> set[int]:
     like notices, forms and what holds the title or all text. Comments and related articles
     can be longer than the article; they count only where there is no other text.
     """
-
-    def in_question(i: int, suspect: Suspect) -> bool:
+    for _, _, _, within, _ in blocks:
+        if within >= 0:
+            suspects[within].blocks += 1
+    for suspect in reversed(suspects):
+        if suspect.outer >= 0:
+            around = suspects[suspect.outer]
+            around.has_article |= suspect.has_article
+            around.has_title |= suspect.has_title
+            around.blocks += suspect.blocks
+
+    def in_question(suspect: Suspect) -> bool:
         if suspect.has_article:
             return True
         if not suspect.names.isdisjoint(THREADS | NOTICES):
             return False
-        return suspect.form or suspect.has_title or all(i in within for _, _, _, within, _ in blocks)
+        return suspect.form or suspect.has_title or suspect.blocks == len(blocks)
 
-    around = {i for i, suspect in enumerate(suspects) if in_question(i, suspect)}
+    asked = [in_question(suspect) for suspect in suspects]
     for never in (THREADS, frozenset()):
-        open_to = {i for i in around if never.isdisjoint(suspects[i].names)}
-        held = dict.fromkeys(open_to, 0.0)
+        # Open are those in question whose outer ones are so, too.
+        opened: list[bool] = []
+        for suspect, question in zip(suspects, asked, strict=True):
+            outer_open = suspect.outer < 0 or opened[suspect.outer]
+            opened.append(question and never.isdisjoint(suspect.names) and outer_open)
+        held = [0.0] * len(suspects)
         total = 0.0
         for text, links, noise, within, _ in blocks:
-            if not noise and open_to.issuperset(within):
+            if not noise and (within < 0 or opened[within]):
                 words = len(text.split()) * (1 - links)
                 total += words
-                for i in within:
-                    held[i] += words
+                if within >= 0:
+                    held[within] += words
+        for i in range(len(suspects) - 1, -1, -1):
+            if suspects[i].outer >= 0:
+                held[suspects[i].outer] += held[i]
         if total:
-            return {i for i in open_to if 2 * held[i] > total}
+            return {i for i, words in enumerate(held) if 2 * words > total}
     return set()
 
 
-def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
-    """Text, share of words in links, open noisy elements and open article elements of each block."""
-    blocks: list[tuple[str, float, int, tuple[int, ...], int]] = []
+def text_blocks(page: str) -> list[tuple[str, float, int, int, bool]]:
+    """Text, share of words in links, open noisy elements and open article elements of each block; whether it is a title."""
+    blocks: list[tuple[str, float, int, int, int]] = []
+    titles: set[int] = set()
     opened: list[tuple[str, bool, bool, bool]] = []
     suspects: list[Suspect] = []
-    within: tuple[int, ...] = ()
+    within = -1
+    still_open: Counter[str] = Counter()
     parts: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -250,10 +292,12 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
         elif tag == "br" or (tag in FORMULA and not closing):
             parts.append(" ")
         elif tag not in INLINE and tag not in FORMULA:
+            before = len(blocks)
             close_block()
-            if tag == "h1" and not noise:
-                for i in within:
-                    suspects[i].has_title = True
+            if tag == "h1" and closing:
+                titles.update(range(before, len(blocks)))
+            if tag == "h1" and not noise and within >= 0:
+                suspects[within].has_title = True
             if tag not in CONTAINERS:
                 continue
             if not closing:
@@ -265,24 +309,31 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
                     names &= THREADS | ADVERTS
                 suspect = not noisy and (tag == "form" or bool(names))
                 if suspect:
-                    within = (*within, len(suspects))
-                    suspects.append(Suspect(tag, names))
+                    suspects.append(Suspect(tag, names, within))
+                    within = len(suspects) - 1
                 opened.append((tag, noisy, suspect, article))
+                still_open[tag] += 1
                 noise, body = noise + noisy, body + article
-                if article and not noise:
-                    for i in within:
-                        suspects[i].has_article = True
-            elif any(o[0] == tag for o in opened):
+                if article and not noise and within >= 0:
+                    suspects[within].has_article = True
+            elif still_open[tag]:
                 while True:
                     name, noisy, suspect, article = opened.pop()
+                    still_open[name] -= 1
                     noise, body = noise - noisy, body - article
-                    within = within[:-1] if suspect else within
+                    within = suspects[within].outer if suspect else within
                     if name == tag:
                         break
     parts.append(page[at:])
     close_block()
     wrappers = page_wrappers(blocks, suspects) if suspects else set()
-    return [(text, links, noise + len(set(within) - wrappers), body) for text, links, noise, within, body in blocks]
+    # Noise around each suspect, itself included; the last entry stands for "in none".
+    around = [0] * (len(suspects) + 1)
+    for i, suspect in enumerate(suspects):
+        around[i] = (i not in wrappers) + (around[suspect.outer] if suspect.outer >= 0 else 0)
+    return [
+        (text, links, noise + around[within], body, i in titles) for i, (text, links, noise, within, body) in enumerate(blocks)
+    ]
 
 
 def is_marked(blocks: list[tuple], sizes: list[tuple], tree: tuple | bool) -> bool:
@@ -292,7 +343,7 @@ def is_marked(blocks: list[tuple], sizes: list[tuple], tree: tuple | bool) -> bo
     """
     inside = outside = 0.0
     found = False
-    for i, (_, _, noise, body) in enumerate(blocks):
+    for i, (_, _, noise, body, _) in enumerate(blocks):
         words, links = sizes[i + 1]
         if noise:
             continue
@@ -307,11 +358,12 @@ def is_marked(blocks: list[tuple], sizes: list[tuple], tree: tuple | bool) -> bo
 def main_text(page: str | None, tree: tuple | bool) -> str:
     """The main text of one page, its blocks separated by an empty line."""
     blocks = text_blocks(page or "")
-    sizes = [(0, 0.0), *((len(text.split()), links) for text, links, _, _ in blocks), (0, 0.0)]
+    sizes = [(0, 0.0), *((len(text.split()), links) for text, links, *_ in blocks), (0, 0.0)]
     marked = is_marked(blocks, sizes, tree)
     kept = []
-    for i, (text, _, noise, body) in enumerate(blocks):
-        place = (1 if body else -1) if marked else 0
+    for i, (text, _, noise, body, title) in enumerate(blocks):
+        # Where nothing marks the article, its title still does so for itself.
+        place = (1 if body else -1) if marked else int(title)
         if is_main_text((noise, place, *sizes[i + 1], *sizes[i], *sizes[i + 2]), tree):
             kept.append(text)
     return "\n\n".join(kept)

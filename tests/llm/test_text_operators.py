@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -244,3 +245,31 @@ def test_budgets_end_within_one_document(spark):
     times = Counter(r.doc_id for r in got)
     full = {leaf: 30_000 // sum(t for _, at, t in rows if at == leaf) for leaf in ("x", None)}
     assert all(full[leaf] <= times[n] <= full[leaf] + 1 for n, leaf, _ in rows)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article><h1>The mill</h1><p title="5" tall">{}</p></article>',
+        "<article><h1>The mill</h1><p data-x=it's class='a>b'>{}</p></article>",
+        "<article><h1>The mill</h1></ stray><p =\"'\">{}</p></article>",
+        "<h1>The mill</h1><div class='share-price'><p>{}</p></div>",
+        "<article><h1>The mill</h1><section class='social-policy'>{}</section><div class='share-buttons'>Tell others</div></article>",
+        "<nav><a href='/'>Home</a></nav><h1>The mill</h1><div class='related-events'><p>{}</p></div>",
+        "<h1>The mill</h1><p>{}</p><div class='social-links-2'>Follow the mill</div>",
+    ],
+)
+def test_titles_topics_and_stray_quotes(page):
+    assert pages.main_text(page.format(TALE), pages.block_tree()) == f"The mill\n\n{TALE.strip()}"
+
+
+@pytest.mark.parametrize("part", ["<p ", "<div class=menu>x", "<div class=ad>", "<!x", "<svg ", "<script>", "<a b='", "</ x", "<a =", "</section>"])
+def test_broken_pages_take_time_in_proportion(part):
+    def seconds(page: str) -> float:
+        began = time.process_time()
+        pages.main_text(page, pages.block_tree())
+        return time.process_time() - began
+
+    whole = "<section>" * 60_000 + part * (1_000_000 // len(part))
+    assert seconds(whole) < 20 * seconds(whole[: len(whole) // 5]) + 0.5
+    assert seconds(whole) < 10
