@@ -8,7 +8,9 @@ message are escaped so that the text can be read back exactly.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,20 +41,30 @@ def _unescape_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
 
-def fold(messages: list[list], kind: str | None, turn: int | None, role: str | None, text: str | None) -> None:
-    """Apply one event to the ``[turn, role, parts]`` messages of a conversation so far."""
-    at = next((i for i in range(len(messages) - 1, -1, -1) if messages[i][0] == turn), None)
-    if kind in (None, "message") or at is None:
-        messages.append([turn, role or "", [text or ""]])
-    elif kind == "delta":
-        messages[at][2].append(text or "")
-    elif kind == "edit":
-        messages[at][2] = [text or ""]
-    elif kind == "regenerate":
-        messages[at][2] = [text or ""]
-        del messages[at + 1 :]
-    else:
-        raise ValueError(f"unknown kind of event: {kind}")
+class Conversation:
+    """The ``[turn, role, parts]`` messages that the events so far have left."""
+
+    def __init__(self) -> None:
+        self.messages: list[list] = []
+        # Where the messages of each turn stand, the latest last.
+        self.places: defaultdict[int | None, list[int]] = defaultdict(list)
+
+    def fold(self, kind: str | None, turn: int | None, role: str | None, text: str | None) -> None:
+        """Apply one event."""
+        at = self.places[turn][-1] if self.places[turn] else None
+        if kind in (None, "message") or at is None:
+            self.places[turn].append(len(self.messages))
+            self.messages.append([turn, role or "", [text or ""]])
+        elif kind == "delta":
+            self.messages[at][2].append(text or "")
+        elif kind == "edit":
+            self.messages[at][2] = [text or ""]
+        elif kind == "regenerate":
+            self.messages[at][2] = [text or ""]
+            while len(self.messages) > at + 1:
+                self.places[self.messages.pop()[0]].pop()
+        else:
+            raise ValueError(f"unknown kind of event: {kind}")
 
 
 def render(messages: list[list], learn: str = "assistant") -> tuple[str, list[dict]]:
@@ -90,7 +102,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
     dealt = events.select(*columns).repartition("conv_id").sortWithinPartitions(*columns)
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, messages, done = None, None, []
+        current, log, done = None, None, []
 
         def flush() -> pa.RecordBatch:
             ids, texts, spans = zip(*[(c, *render(m)) for c, m in done], strict=True)
@@ -106,17 +118,50 @@ def format_conversations(events: DataFrame) -> DataFrame:
 
         for batch in batches:
             for conv, _, turn, role, text, kind in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if messages is None or conv != current:
-                    if messages is not None:
-                        done.append((current, messages))
-                    current, messages = conv, []
-                fold(messages, kind, turn, role, text)
+                if log is None or conv != current:
+                    if log is not None:
+                        done.append((current, log.messages))
+                    current, log = conv, Conversation()
+                log.fold(kind, turn, role, text)
             if done:
                 yield flush()
-        if messages is not None:
-            done.append((current, messages))
+        if log is not None:
+            done.append((current, log.messages))
             yield flush()
 
     return dealt.withColumn("conv_id", F.col("conv_id").cast("long")).mapInArrow(
         formatted, "conv_id long, formatted string, loss_spans array<struct<start: long, end: long>>"
     )
+
+
+def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sha(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    numbers = {"conv_id", "n_turns", "loss_chars", "formatted_chars"}
+    schema = pa.schema([(name, pa.int64() if name in numbers else pa.string()) for name in DIGEST])
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            text = row["formatted"]
+            turns = read_back(text)
+            said = "".join(f"{role}\n{words}\n" for role, words in turns)
+            learned = "".join(unescape(text[span["start"] : span["end"]]) for span in row["loss_spans"])
+            values = (row["conv_id"], len(turns), sha(said), len(learned), sha(learned), len(text))
+            rows.append(dict(zip(DIGEST, values, strict=True)))
+        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
+DIGEST = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+
+def conversation_digests(events: DataFrame) -> DataFrame:
+    """Digests of all formatted conversations, taken from what is read back out of them.
+
+    ``turns_sha256`` covers role and text of each turn, each followed by a line break, and
+    ``loss_sha256`` all text that a model learns from.
+    """
+    return format_conversations(events).mapInArrow(
+        _digested,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+    )

@@ -100,21 +100,24 @@ def _linker(cosine: float):
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = 0.93, cell_rows: int = 20_000, sample_rows: int = 20_000
+    vectors: DataFrame, cosine: float = 0.93, cell_rows: int = 20_000, sample_rows: int = 20_000, least_cells: int = 4
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
     Rows of equal, non-null ``label`` are linked when the cosine of their embeddings is
     ``cosine`` or more; vectors of different lengths never are. Null vectors, zero vectors
     and vectors with null or non-finite components are linked with nothing. Repeated
-    vectors count as one link each. Centres are fitted on at most ``sample_rows`` vectors,
-    one for each ``cell_rows`` rows of the largest label; they decide only how the work is dealt out.
+    vectors count as one link each. Centres are fitted on at most ``sample_rows`` vectors, one for
+    each ``cell_rows`` rows of the largest label, but no fewer than ``least_cells``; they decide
+    only how the work is dealt out.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
     usable = usable_vector("embedding") & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     # Equal vectors are linked by themselves: the smallest id stands for all of them.
-    same = F.when(usable, F.xxhash64("label", "embedding"))
+    # Two hashes with different beginnings, 128 bits together, tell them apart.
+    equal = F.struct(*(F.xxhash64(F.lit(n), "label", "embedding").alias(f"h{n}") for n in range(2)))
+    same = F.when(usable, equal)
     first = stored(
         rows.filter(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
         "distinct-vectors",
@@ -124,7 +127,7 @@ def near_duplicate_vectors(
     for dim, n in per_label.groupBy("dim").agg(F.max("count")).collect():
         sample = first.filter(F.size("embedding") == dim).orderBy(F.xxhash64("vec_id")).limit(sample_rows)
         units = unit_rows(np.array([r.embedding for r in sample.select("embedding").collect()]))
-        centres[dim] = spherical_centres(units, max(1, min(n // cell_rows, sample_rows // 20)))
+        centres[dim] = spherical_centres(units, max(least_cells, n // cell_rows))
     sent = spark.sparkContext.broadcast(centres)
     placed = stored(
         first.mapInArrow(
@@ -133,7 +136,8 @@ def near_duplicate_vectors(
         "cells",
     )
     cell = ["label", "dim", "cell"]
-    blocks = placed.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    # Read back from files, so that Spark can split the join where one cell has very many rows.
+    blocks = stored(placed.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "cell-blocks")
     tasks = (
         placed.join(blocks, cell)
         .withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks"))
@@ -145,7 +149,7 @@ def near_duplicate_vectors(
     )
     counts = links.groupBy(F.col("a").alias("same_id")).agg(F.sum("links").alias("links"))
     groups = connected_components(links).withColumnRenamed("node", "same_id")
-    firsts = first.select(F.xxhash64("label", "embedding").alias("same"), F.col("vec_id").alias("same_id"), "copies")
+    firsts = first.select(equal.alias("same"), F.col("vec_id").alias("same_id"), "copies")
     component = F.coalesce("component", "same_id", "vec_id")
     return (
         rows.select("vec_id", same.alias("same"))

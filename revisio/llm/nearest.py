@@ -51,9 +51,15 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
         # Rounding of a bound stays far below one millionth of the lengths' product.
         slack = 1e-6 * np.sqrt((queries[part] ** 2).sum(1)) * np.sqrt((rows**2).sum(1).max()) + 1e-6
         open_pairs = (bound >= (least - slack)[:, None]) & np.isfinite(bound)
+        # Rows that no query of the step can use any more meet no finer level.
+        left = np.flatnonzero(open_pairs.any(0))
+        open_pairs = open_pairs[:, left]
         for of_queries, of_rows in levels[1:]:
-            open_pairs &= of_queries[part] @ of_rows.T >= (least - slack)[:, None]
+            open_pairs &= of_queries[part] @ of_rows[left].T >= (least - slack)[:, None]
+            some = open_pairs.any(0)
+            left, open_pairs = left[some], open_pairs[:, some]
         q, r = np.nonzero(open_pairs)
+        r = left[r]
         exact = np.empty(len(q))
         for at in range(0, len(q), PAIRS):
             some = slice(at, at + PAIRS)

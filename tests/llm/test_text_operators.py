@@ -273,3 +273,20 @@ def test_broken_pages_take_time_in_proportion(part):
     whole = "<section>" * 60_000 + part * (1_000_000 // len(part))
     assert seconds(whole) < 20 * seconds(whole[: len(whole) // 5]) + 0.5
     assert seconds(whole) < 10
+
+
+def test_long_chats_fold_in_time(spark):
+    size = 200_000
+    log = spark.range(size).selectExpr(
+        "7L AS conv_id", "id AS seq", "IF(id % 4 = 3, 'delta', 'message') AS kind", "IF(id % 4 = 3, 1L, id) AS turn", "'user' AS role", "'x' AS text"
+    )
+    began = time.monotonic()
+    digest = chat.conversation_digests(log).first()
+    assert digest.n_turns == size * 3 // 4 and time.monotonic() - began < 60
+
+
+def test_regenerating_a_repeated_turn_forgets_what_came_after():
+    log = chat.Conversation()
+    for event in [(None, 1, "user", "a"), (None, 2, "user", "b"), (None, 1, "user", "c"), ("regenerate", 2, None, "d"), ("delta", 1, None, "e")]:
+        log.fold(*event)
+    assert [(turn, "".join(parts)) for turn, _, parts in log.messages] == [(1, "ae"), (2, "d")]
