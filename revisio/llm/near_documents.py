@@ -185,7 +185,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     Two texts are linked when the shingles they share are at least ``percent`` of all
     shingles of the two. ``component_id`` is the smallest id reachable over links and
     ``kept`` marks it. Null and empty texts have no shingles and are linked with nothing;
-    a row without id is kept alone, with a null component. A row that repeats an id goes by its own text.
+    a row without id is kept alone, with a null component. Rows that share an id share its links to
+    near copies; where ids can repeat, give each row a number of its own first.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(

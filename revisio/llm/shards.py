@@ -89,8 +89,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 40, seed: int = 17, block
     Every order of all rows is equally likely. Shard sizes differ by at most one row, so
     equal texts spread over the shards like any others, and an empty table gives no rows.
     ``rows`` is read twice and must come in the same partitions both times, as a stored
-    table does; the job stops if it does not.
+    table does; the job stops if it does not. Columns of these names that it already has are replaced.
     """
+    rows = rows.drop("shard", "slot")
     spark = rows.sparkSession
     counted = dict(rows.groupBy(F.spark_partition_id()).count().collect())
     per_partition = np.array([counted.get(i, 0) for i in range(max(counted, default=-1) + 1)], dtype=np.int64)

@@ -290,3 +290,11 @@ def test_regenerating_a_repeated_turn_forgets_what_came_after():
     for event in [(None, 1, "user", "a"), (None, 2, "user", "b"), (None, 1, "user", "c"), ("regenerate", 2, None, "d"), ("delta", 1, None, "e")]:
         log.fold(*event)
     assert [(turn, "".join(parts)) for turn, _, parts in log.messages] == [(1, "ae"), (2, "d")]
+
+
+def test_earlier_shards_are_replaced(spark, tmp_path):
+    spark.range(50).selectExpr("id", "'old' AS shard", "1 AS slot").write.parquet(f"{tmp_path}/rows")
+    got = shards.shuffle_into_shards(spark.read.parquet(f"{tmp_path}/rows"), shards=7)
+    assert got.columns == ["id", "shard", "slot"]
+    sizes = Counter(r.shard for r in got.collect())
+    assert sorted(sizes.values()) == [7] * 6 + [8]
