@@ -3,7 +3,7 @@
 import pytest
 
 from revisio.functions import units
-from revisio.plans import analysis, archive, catalog, dashboards, downloads, fetches, ingest, observations, regional, search, streams, tags
+from revisio.plans import analysis, archive, catalog, dashboards, downloads, fetches, ingest, monitoring, observations, regional, search, streams, tags
 
 from .compare import assert_same, duck, sf_dir
 
@@ -80,6 +80,10 @@ CASES = [
     (regional.regional_cross_section, regional.REGIONAL_CROSS_SECTION_SQL, {}),
     (regional.regional_performance, regional.REGIONAL_PERFORMANCE_SQL, {}),
     (regional.regional_data_transformed, regional.REGIONAL_DATA_TRANSFORMED_SQL, {}),
+    (monitoring.missing_periods, monitoring.MISSING_PERIODS_SQL, {}),
+    (monitoring.overdue_series, monitoring.OVERDUE_SERIES_SQL, {"ordered": True}),
+    (monitoring.release_digest, monitoring.RELEASE_DIGEST_SQL, {}),
+    (monitoring.series_profiles, monitoring.SERIES_PROFILES_SQL, {}),
     (archive.archive_flatten_records, archive.ARCHIVE_FLATTEN_RECORDS_SQL, {}),
     (archive.archive_record_lookup, archive.ARCHIVE_RECORD_LOOKUP_SQL, {}),
     (archive.archive_title_items, archive.ARCHIVE_TITLE_ITEMS_SQL, {}),
