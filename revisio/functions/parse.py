@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Markers the services use for a missing observation.
 MISSING_MARKERS = (".", "NA")
 # Year-month-day with '-', month and day of one or two digits.
-YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Strict YYYY-MM-DD.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Instants: 'YYYY-MM-DD HH:MM:SS' with an hour offset such as '-05', ISO with 'Z', or a bare date.
 OFFSET_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}$"
 ISO_Z_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
@@ -37,15 +37,19 @@ def is_missing_marker(col: Column | str) -> Column:
 
 
 def to_date_loose(col: Column | str) -> Column:
-    """'YYYY-M-D' text (one- or two-digit month and day) to a date; impossible dates give NULL."""
+    """'YYYY-M-D' text (one- or two-digit month and day) to a date; impossible dates give NULL.
+
+    The pattern admits only what a cast reads as a date, and a cast takes a fraction of the time of
+    a date format.
+    """
     c = _c(col)
-    return F.when(c.rlike(YMD_TEXT), F.try_to_date(c, "yyyy-M-d"))
+    return F.when(c.rlike(YMD_TEXT), c.try_cast("date"))
 
 
 def to_date_iso(col: Column | str) -> Column:
     """Strict 'YYYY-MM-DD' text to a date, else NULL."""
     c = _c(col)
-    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_TEXT), c.try_cast("date"))
 
 
 def to_instant(col: Column | str) -> Column:

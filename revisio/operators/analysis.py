@@ -83,18 +83,31 @@ def spreads(values: DataFrame, eligible: DataFrame) -> DataFrame:
     return joined.select("series_a", "series_b", "date", (F.col("va") - F.col("vb")).alias("spread"))
 
 
+def named_spreads(values: DataFrame, pairs: DataFrame) -> DataFrame:
+    """value_a - value_b for the ``pairs`` (series_a, series_b) of a table, on each common non-NULL date.
+
+    Only series that are named take part, and each pair only meets its own two series.
+    """
+    v = values.filter(F.col("value").isNotNull()).select("series_id", "date", "value")
+    asked = pairs.select("series_a", "series_b").distinct()
+    a = v.join(asked.withColumnRenamed("series_a", "series_id"), "series_id").select(
+        F.col("series_id").alias("series_a"), "series_b", "date", F.col("value").alias("va")
+    )
+    b = v.withColumnsRenamed({"series_id": "series_b", "value": "vb"})
+    return a.join(b, ["series_b", "date"]).select("series_a", "series_b", "date", (F.col("va") - F.col("vb")).alias("spread"))
+
+
 # --- revisions -------------------------------------------------------------------------------
 
 
 def revision_summary(obs: DataFrame) -> DataFrame:
     """First release against latest value per series; copies change neither, so they stay in."""
     per_date = obs.groupBy("series_id", "date").agg(
-        F.min(F.struct("realtime_start", "value")).alias("f"),
-        F.max(F.struct("realtime_end", "value")).alias("l"),
+        F.min_by("value", "realtime_start").alias("first"),
+        F.max_by("value", "realtime_end").alias("last"),
+        F.max("realtime_end").alias("until"),
     )
-    first = F.col("f.value")
-    latest = F.when(F.col("l.realtime_end") == vt.open_end(), F.col("l.value"))
-    per_date = per_date.select("series_id", first.alias("first"), latest.alias("latest"))
+    per_date = per_date.withColumn("latest", F.when(F.col("until") == vt.open_end(), F.col("last")))
     both = F.col("first").isNotNull() & F.col("latest").isNotNull()
     diff = F.when(both, F.abs(F.col("latest") - F.col("first")))
     return per_date.groupBy("series_id").agg(
@@ -188,17 +201,23 @@ def first_release_growth(obs: DataFrame) -> DataFrame:
     )
 
 
-def surprise_index(obs: DataFrame) -> DataFrame:
+def surprise_index(obs: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Daily mean of z-scored first-release surprises.
 
-    surprise = first value minus the previous date's first value; z divides it by
-    the sample deviation of the series' earlier non-NULL surprises (two or more,
-    non-zero). Windows run over the first-release table, one row per date.
+    surprise = first value minus what was expected: the value of ``expected`` (series_id, date,
+    expected; one row per date), or without that table the previous date's first value. Dates
+    that nothing was expected of have no surprise. z divides it by the sample deviation of the
+    series' earlier non-NULL surprises (two or more, non-zero). Windows run over the
+    first-release table, one row per date.
     """
     fr = vt.first_release(obs)
     w = Window.partitionBy("series_id").orderBy("date")
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    s = fr.withColumn("surprise", F.col("value") - F.lag("value").over(w))
+    if expected is None:
+        s = fr.withColumn("expected", F.lag("value").over(w))
+    else:
+        s = fr.join(expected.select("series_id", "date", "expected"), ["series_id", "date"], "left")
+    s = s.withColumn("surprise", F.col("value") - F.col("expected"))
     s = s.withColumn("sd", F.stddev_samp("surprise").over(earlier)).withColumn("k", F.count("surprise").over(earlier))
     # Equal steps differ by rounding, so a deviation this small next to the values is none.
     s = s.withColumn("scale", F.max(F.abs("value")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

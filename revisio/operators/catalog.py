@@ -34,6 +34,15 @@ def current_series(catalog: DataFrame) -> DataFrame:
     return cur
 
 
+def with_attributes(series: DataFrame, frequency: str | None = None, units: str | None = None,
+                    seasonal_adjustment: str | None = None) -> DataFrame:
+    """The series with these attributes, each given in full or as its short code (in any case)."""
+    for name, value in (("frequency", frequency), ("units", units), ("seasonal_adjustment", seasonal_adjustment)):
+        if value is not None:
+            series = series.filter((F.col(name) == value) | (F.lower(f"{name}_short") == value.lower()))
+    return series
+
+
 def versions_as_of(versioned: DataFrame, key: str, day: str | _dt.date) -> DataFrame:
     d = F.lit(str(day)).cast("date")
     return versioned.filter((F.col("realtime_start") <= d) & (F.col("realtime_end") >= d)).dropDuplicates([key])

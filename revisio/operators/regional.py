@@ -41,8 +41,14 @@ def shapes_of_groups(groups: DataFrame, shapes: DataFrame) -> DataFrame:
     return groups.join(narrow, "region_type").select("series_group", "feature_id", "name")
 
 
-def cross_section(members: DataFrame, values: DataFrame, shapes: DataFrame, key: str = "region_name") -> DataFrame:
-    """Latest cross-section of every group on its shapes, shapes without data kept."""
+def cross_section(members: DataFrame, values: DataFrame, shapes: DataFrame, key: str = "region_name",
+                  until: str | None = None) -> DataFrame:
+    """Latest cross-section of every group on its shapes, shapes without data kept.
+
+    ``until`` leaves out later dates, so the cross-section of a past day comes back.
+    """
+    if until is not None:
+        values = values.filter(F.col("date") <= F.lit(until).cast("date"))
     latest = group_date_range(members, values).select("series_group", F.col("max_date").alias("date"))
     groups = group_region_types(members).join(latest, "series_group", "left")
     on_shapes = groups.join(shapes.select("region_type", "feature_id", "name"), "region_type")

@@ -75,16 +75,13 @@ def real_time_period(obs: DataFrame, start: str, end: str) -> DataFrame:
 def first_release(obs: DataFrame) -> DataFrame:
     """The first published value of every date, with ``first_published``.
 
-    An aggregate of min(struct(realtime_start, value)) per date, so it combines
-    map-side before the shuffle instead of sorting every revision.
+    Aggregates of plain dates and numbers per date: they combine map-side in hash maps,
+    and no revision is sorted.
     """
-    first = F.min(F.struct("realtime_start", "value", "realtime_end")).alias("f")
-    return obs.groupBy("series_id", "date").agg(first).select(
-        "series_id",
-        "date",
-        F.col("f.value").alias("value"),
-        F.col("f.realtime_start").alias("first_published"),
-        F.col("f.realtime_end").alias("first_end"),
+    return obs.groupBy("series_id", "date").agg(
+        F.min_by("value", "realtime_start").alias("value"),
+        F.min("realtime_start").alias("first_published"),
+        F.min_by("realtime_end", "realtime_start").alias("first_end"),
     )
 
 
@@ -231,12 +228,21 @@ def parse_fetch_log(fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def _of_newest_fetch(snapshots: DataFrame, *key: str) -> DataFrame:
+    """Per ``key`` the value of the newest fetch, ties to the greater value, with ``fetched_at``.
+
+    The tie is settled per fetch first, so both steps are hash aggregates. Rows that are
+    partitioned by a part of ``key`` are not shuffled.
+    """
+    fetches = snapshots.groupBy(*key, "fetched_at").agg(F.max("value").alias("value"))
+    return fetches.groupBy(*key).agg(
+        F.max("fetched_at").alias("newest"), F.max_by("value", "fetched_at").alias("value")
+    ).withColumnRenamed("newest", "fetched_at")
+
+
 def snapshot_values(snapshots: DataFrame) -> DataFrame:
     """One value per (series_id, date, vintage): latest fetch wins, ties to the greater value."""
-    best = F.max(F.struct("fetched_at", "value")).alias("b")
-    return snapshots.groupBy("series_id", "date", "vintage").agg(best).select(
-        "series_id", "date", "vintage", F.col("b.fetched_at").alias("fetched_at"), F.col("b.value").alias("value")
-    )
+    return _of_newest_fetch(snapshots, "series_id", "date", "vintage")
 
 
 def intervals_from_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -272,7 +278,5 @@ def build_revision_history(fetch_log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_fetch_values(fetch_log: DataFrame) -> DataFrame:
     """Per (series_id, date) the value of the newest fetch (ties to the greater value)."""
     snaps = parse_fetch_log(fetch_log).filter(F.col("date").isNotNull())
-    best = F.max(F.struct("fetched_at", "value")).alias("b")
-    return snaps.groupBy("series_id", "date").agg(best).select(
-        "series_id", "date", F.col("b.value").alias("value"), F.col("b.fetched_at").alias("fetched_at")
-    )
+    found = _of_newest_fetch(snaps.repartition("series_id", "date"), "series_id", "date")
+    return found.select("series_id", "date", "value", "fetched_at")

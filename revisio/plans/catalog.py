@@ -79,11 +79,11 @@ WHERE l.related_id IS NOT NULL AND l.related_id <> l.category_id
 """
 
 
-def category_series(spark: SparkSession, base: str, frequency: str = "Monthly",
-                    exclude_tag: str = "open use: credit the source") -> DataFrame:
-    """Series of each category with a current row of the given frequency and without the tag."""
+def category_series(spark: SparkSession, base: str, frequency: str | None = "Monthly", units: str | None = None,
+                    seasonal_adjustment: str | None = None, exclude_tag: str = "open use: credit the source") -> DataFrame:
+    """Series of each category whose current row has the given attributes, without those that carry the tag."""
     t = Tables(spark, base)
-    cur = cat.current_series(t.series_catalog).filter(F.col("frequency") == frequency)
+    cur = cat.with_attributes(cat.current_series(t.series_catalog), frequency, units, seasonal_adjustment)
     tagged = t.series_tags.filter(F.col("tag_name") == exclude_tag).select("series_id")
     cur = cur.join(tagged, "series_id", "left_anti").select("series_id", "title", "popularity")
     links = t.series_categories.select("category_id", "series_id").distinct()
@@ -231,12 +231,12 @@ FROM c LEFT JOIN n USING (release_id, date) LEFT JOIN d USING (release_id, date)
 """
 
 
-def release_series(spark: SparkSession, base: str, seasonal_adjustment_short: str | None = None) -> DataFrame:
+def release_series(spark: SparkSession, base: str, frequency: str | None = None, units: str | None = None,
+                   seasonal_adjustment: str | None = None) -> DataFrame:
+    """Series of each release whose current row has the given attributes."""
     t = Tables(spark, base)
     cur = cat.current_series(t.series_catalog).filter(F.col("release_id").isNotNull())
-    if seasonal_adjustment_short is not None:
-        cur = cur.filter(F.col("seasonal_adjustment_short") == seasonal_adjustment_short.lower())
-    return cur.select("release_id", "series_id", "title", "frequency")
+    return cat.with_attributes(cur, frequency, units, seasonal_adjustment).select("release_id", "series_id", "title", "frequency")
 
 
 RELEASE_SERIES_SQL = f"""

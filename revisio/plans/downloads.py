@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog as cat
 from ..operators import vintages as vt
 from ..session import new_work_path
-from ..sources import store
+from ..sources import listings, store
 from ..tables import Tables
 
 OPEN = "DATE '9999-12-31'"
@@ -66,3 +66,23 @@ SELECT release_id, n // 1000 + 1 AS page, COUNT(*) AS n_rows, arg_min(series_id
        n // 1000 < (ANY_VALUE(total) - 1) // 1000 AS has_more
 FROM r GROUP BY release_id, n // 1000
 """
+
+
+def revision_log_page(spark: SparkSession, base: str, page: int = 100, size: int = 500, out: str | None = None) -> DataFrame:
+    """One page of all published values, newest first: the log of what was published when.
+
+    The log is as long as the revision table, and a page far down costs no more than the first.
+    """
+    t = Tables(spark, base)
+    out = out or new_work_path(spark, "revision-log")
+    rows = vt.distinct_rows(t.obs_revisions).select("realtime_start", "series_id", "date", "value")
+    listings.store_listing(store.stored(rows, "revision-rows"), out, F.col("realtime_start").desc(), "series_id", "date")
+    return listings.read_page(spark, out, (page - 1) * size, size)
+
+
+REVISION_LOG_PAGE_SQL = """
+SELECT realtime_start, series_id, date, value, position FROM (
+  SELECT *, row_number() OVER (ORDER BY realtime_start DESC, series_id, date) AS position
+  FROM (SELECT DISTINCT realtime_start, series_id, date, value FROM obs_revisions))
+WHERE position BETWEEN 49501 AND 50000 ORDER BY position
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import periods
 from ..functions.units import pct_change
 from ..operators import catalog as cat
 from ..operators import regional as rg
@@ -42,15 +43,15 @@ SELECT m.series_id, m.series_group, m.region_type, r.min_date, r.max_date FROM m
 """
 
 
-def _latest_cross_sections(t: Tables) -> DataFrame:
+def _latest_cross_sections(t: Tables, until: str | None = None) -> DataFrame:
     members = rg.group_members(cat.current_series(t.series_catalog))
-    return rg.cross_section(members, vt.current(t.obs_revisions), t.region_shapes)
+    return rg.cross_section(members, vt.current(t.obs_revisions), t.region_shapes, until=until)
 
 
-def regional_cross_section(spark: SparkSession, base: str) -> DataFrame:
-    """Latest cross-section of every regional group on its shapes (shapes without data kept)."""
+def regional_cross_section(spark: SparkSession, base: str, until: str | None = None) -> DataFrame:
+    """Cross-section of every regional group on its shapes, at its latest date up to ``until``."""
     t = Tables(spark, base)
-    return rg.with_geometry(_latest_cross_sections(t), t.region_shapes).drop("geometry_type").select(
+    return rg.with_geometry(_latest_cross_sections(t, until), t.region_shapes).drop("geometry_type").select(
         "series_group", "feature_id", "name", "date", "series_id", "value", "geometry"
     )
 
@@ -75,27 +76,39 @@ LEFT JOIN cur c ON c.series_id = b.series_id AND c.date = d.date
 """
 
 
-def regional_data_transformed(spark: SparkSession, base: str, region_type: str = "censusdivision",
-                              frequency: str = "Annual", start: str = "2015-01-01", end: str = "2024-12-31") -> DataFrame:
-    """Regional cross-sections over a date range as percent change on the year before, on shapes."""
+def regional_values(spark: SparkSession, base: str, region_type: str, frequency: str, units: str = "lin",
+                    target: str | None = None, method: str = "avg", start: str | None = None, end: str | None = None) -> DataFrame:
+    """Cross-sections of all groups of one region type and stored frequency, at every date or those from ``start`` to ``end``.
+
+    Values are first converted to the ``target`` frequency by ``method``, if one is given, and then
+    to ``units``. A date counts if any member has a value then; shapes without one stay.
+    """
     t = Tables(spark, base)
-    cur_cat = cat.current_series(t.series_catalog)
-    members = rg.group_members(cur_cat.filter((F.col("region_type") == region_type) & (F.col("frequency") == frequency)))
-    values = vt.current(t.obs_revisions).join(members.select("series_id"), "series_id", "left_semi")
-    values = values.select("series_id", "date", "value").withColumn("frequency_short", F.lit("a"))
-    changed = tr.with_neighbours(values).select("series_id", "date", "value", pct_change(F.col("value"), F.col("y")).alias("pch"))
-    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
-    in_range = changed.filter((F.col("date") >= s) & (F.col("date") <= e))
-    dates = (
-        in_range.filter(F.col("value").isNotNull())
-        .join(members.select("series_id", "series_group"), "series_id")
-        .select("series_group", "date").distinct()
+    series = cat.with_attributes(cat.current_series(t.series_catalog).filter(F.col("region_type") == region_type), frequency)
+    members = rg.group_members(series)
+    values = vt.current(t.obs_revisions).select("series_id", "date", "value").join(series.select("series_id", "frequency_short"), "series_id")
+    if target is not None:
+        converted = rs.resample(values, target, method).withColumnRenamed("period", "date")
+        values = converted.withColumn("frequency_short", F.lit(periods.native_of(target)))
+    levels = values.withColumn("level", F.col("value"))
+    in_range = tr.apply_units(levels, units)
+    if start is not None:
+        in_range = in_range.filter(F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        in_range = in_range.filter(F.col("date") <= F.lit(end).cast("date"))
+    dates = in_range.filter("level IS NOT NULL").join(members.select("series_id", "series_group"), "series_id").select("series_group", "date")
+    shapes = rg.shapes_of_groups(rg.group_region_types(members), t.region_shapes)
+    matched = shapes.join(rg.member_by_name(members), ["series_group", "name"], "left")
+    grid = dates.distinct().join(matched, "series_group")
+    return grid.join(in_range.select("series_id", "date", "value"), ["series_id", "date"], "left").select(
+        "series_group", "date", "feature_id", "series_id", "value"
     )
-    groups = rg.group_region_types(members)
-    grid = dates.join(groups, "series_group").join(t.region_shapes.select("region_type", "feature_id", "name"), "region_type")
-    matched = grid.join(rg.member_by_name(members), ["series_group", "name"], "left")
-    out = matched.join(in_range.select("series_id", "date", "pch"), ["series_id", "date"], "left")
-    return out.select("series_group", "date", "feature_id", "series_id", "pch")
+
+
+def regional_data_transformed(spark: SparkSession, base: str) -> DataFrame:
+    """Growth of the census divisions on the year before, from 2015 to 2024, on their shapes."""
+    grown = regional_values(spark, base, "censusdivision", "Annual", "pc1", start="2015-01-01", end="2024-12-31")
+    return grown.withColumnRenamed("value", "pch")
 
 
 REGIONAL_DATA_TRANSFORMED_SQL = f"""

@@ -58,17 +58,18 @@ WHERE realtime_end = {OPEN} AND starts_with(lower(series_id), 'y') AND ends_with
 """
 
 
-def search_tag_facets(spark: SparkSession, base: str, search_text: str = "consumer prices") -> DataFrame:
+def search_tag_facets(spark: SparkSession, base: str, search_text: str = "consumer prices",
+                      chosen: tg.TagChoice = tg.ALL_TAGS) -> DataFrame:
     t = Tables(spark, base)
     scope = search_matches(t, search_text).select("series_id")
-    return tg.facets(scope, t.series_tags, t.tag_catalog).select(F.col("tag_name").alias("name"), "group_id", "series_count")
+    return tg.facets(scope, t.series_tags, chosen.of(t.tag_catalog)).select(F.col("tag_name").alias("name"), "group_id", "series_count")
 
 
 def search_related_tags(spark: SparkSession, base: str, search_text: str = "consumer prices",
-                        tags: tuple[str, ...] = ("monthly",)) -> DataFrame:
+                        tags: tuple[str, ...] = ("monthly",), chosen: tg.TagChoice = tg.ALL_TAGS) -> DataFrame:
     t = Tables(spark, base)
     scope = tg.select_by_tags(search_matches(t, search_text).select("series_id"), t.series_tags, include=tags)
-    out = tg.facets(scope, t.series_tags, t.tag_catalog, drop=tags)
+    out = tg.facets(scope, t.series_tags, chosen.of(t.tag_catalog), drop=tags)
     return out.select(F.col("tag_name").alias("name"), "group_id", "series_count")
 
 

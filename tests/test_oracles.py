@@ -23,6 +23,7 @@ CASES = [
     (observations.series_vintage_dates, observations.SERIES_VINTAGE_DATES_SQL, {}),
     (observations.release_observations, observations.RELEASE_OBSERVATIONS_SQL, {}),
     (downloads.release_download_pages, downloads.RELEASE_DOWNLOAD_PAGES_SQL, {}),
+    (downloads.revision_log_page, downloads.REVISION_LOG_PAGE_SQL, {"ordered": True}),
     (observations.release_observations_at_vintage, observations.RELEASE_OBSERVATIONS_AT_VINTAGE_SQL, {}),
     (observations.series_revision_triangle, observations.SERIES_REVISION_TRIANGLE_SQL, {}),
     (observations.growth_by_vintage, observations.GROWTH_BY_VINTAGE_SQL, {}),
