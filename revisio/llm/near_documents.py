@@ -153,7 +153,8 @@ def _blocks(among: str = "true") -> Column:
 
 def _with_smallest(members: DataFrame) -> DataFrame:
     """Tasks that compare each block of a site in itself and with the site's smallest id."""
-    blocks = members.groupBy("site").agg(_blocks().alias("blocks"))
+    # Read back from files, so that Spark can split the join where very many texts share a site.
+    blocks = stored(members.groupBy("site").agg(_blocks().alias("blocks")), "site-blocks")
     own = "IF(doc_id = site, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     return members.join(blocks, "site").select("doc_id", "site", F.explode(F.expr(own)).alias("low"), F.lit(-1).alias("high"))
 
