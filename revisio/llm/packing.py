@@ -67,10 +67,10 @@ def window_ends(ends: np.ndarray, prices: np.ndarray, length: int) -> np.ndarray
     return np.array(cuts[::-1], dtype=np.int64)
 
 
-def cut_places(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions where a window may end, and the price of each."""
+def cut_places(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions where a window may end, at most ``step`` apart, and the price of each."""
     price = np.full(len(ids) + 1, np.inf)
-    price[WORD_STEP::WORD_STEP] = WORD_PRICE
+    price[step::step] = WORD_PRICE
     price[1:][sentence_ends[ids]] = SENTENCE_PRICE
     price[doc_ends] = 0.0
     at = np.flatnonzero(np.isfinite(price))
@@ -122,7 +122,7 @@ def _packer(vocabulary: bytes, length: int, end_id: int) -> Callable[[Iterator[p
             buffer = b"".join(texts)
             ids = np.frombuffer(buffer, dtype="<u4")
             lengths = np.array([len(t) // 4 for t in texts])
-            cuts = window_ends(*cut_places(ids, np.cumsum(lengths), sentence_ends), length)
+            cuts = window_ends(*cut_places(ids, np.cumsum(lengths), sentence_ends, min(WORD_STEP, length)), length)
             doc, start, count, window, offset = pieces(lengths, cuts).T
             ends = np.concatenate([[0], np.cumsum(count) * 4])
             rows = {
