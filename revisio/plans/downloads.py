@@ -68,7 +68,7 @@ FROM r GROUP BY release_id, n // 1000
 """
 
 
-def revision_log_page(spark: SparkSession, base: str, page: int = 100, size: int = 500, out: str | None = None) -> DataFrame:
+def revision_log_page(spark: SparkSession, base: str, page: int = 20, size: int = 100, out: str | None = None) -> DataFrame:
     """One page of all published values, newest first: the log of what was published when.
 
     The log is as long as the revision table, and a page far down costs no more than the first.
@@ -84,5 +84,5 @@ REVISION_LOG_PAGE_SQL = """
 SELECT realtime_start, series_id, date, value, position FROM (
   SELECT *, row_number() OVER (ORDER BY realtime_start DESC, series_id, date) AS position
   FROM (SELECT DISTINCT realtime_start, series_id, date, value FROM obs_revisions))
-WHERE position BETWEEN 49501 AND 50000 ORDER BY position
+WHERE position BETWEEN 1901 AND 2000 ORDER BY position
 """
