@@ -31,3 +31,11 @@ def test_as_of_filter_reaches_the_scan(spark):
     plan = physical_plan(observations.observations_as_of(spark, sf_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(realtime_start), IsNotNull(realtime_end), LessThanOrEqual(realtime_start," in plan
     assert "ReadSchema: struct<series_id:string,date:date,realtime_start:date,realtime_end:date,value:double>" in plan
+
+
+def test_revision_intervals_need_one_sort_and_no_hash_maps(spark):
+    from revisio.operators import vintages as vt
+
+    fetches = spark.createDataFrame([], "request_key string, fetched_at timestamp, date string, value string")
+    tree = physical_plan(vt.build_revision_history(fetches)[0]).split("\n\n")[0]
+    assert tree.count("Sort (") == 1 and tree.count("Exchange (") == 1 and "Aggregate" not in tree
