@@ -170,34 +170,34 @@ def first_release_growth(obs: DataFrame) -> DataFrame:
     The candidate base is the previous date of the series; it is checked with an
     equi join on (series_id, date) against the intervals covering the vintage. Only
     dates whose previous date was not yet known then go through an exact search.
+    Copies are dropped in the order that the check joins by, so a task sorts its rows once
+    and keeps no hash map of them.
     """
-    rows = vt.distinct_rows(obs.repartition("series_id", "date"))
-    fr = vt.first_release(rows)
+    copy = F.row_number().over(Window.partitionBy(*vt.KEY).orderBy("realtime_start"))
+    rows = obs.select(*vt.KEY, "realtime_end", "value").repartition("series_id", "date")
+    rows = rows.withColumn("copy", copy).filter("copy = 1").drop("copy")
     w = Window.partitionBy("series_id").orderBy("date")
-    probes = fr.select("series_id", "date", "first_published", "value", F.lag("date").over(w).alias("prev_date"))
-    cand = rows.select(
-        "series_id", F.col("date").alias("prev_date"), "realtime_start", "realtime_end", F.col("value").alias("base")
+    probes = vt.first_release(rows).select(
+        "series_id", "date", "first_published", "value", F.lag("date").over(w).alias("prev_date")
     )
-    hit = probes.join(cand, ["series_id", "prev_date"]).filter(
-        (F.col("realtime_start") <= F.col("first_published")) & (F.col("realtime_end") >= F.col("first_published"))
-    ).select("series_id", "date", "base")
-    missed = probes.filter(F.col("prev_date").isNotNull()).join(hit, ["series_id", "date"], "left_anti")
+    known = (F.col("realtime_start") <= F.col("first_published")) & (F.col("realtime_end") >= F.col("first_published"))
+    before = rows.select(
+        F.col("series_id").alias("of"), F.col("date").alias("day"), "realtime_start", "realtime_end", F.col("value").alias("base")
+    )
+    same = (F.col("series_id") == F.col("of")) & (F.col("prev_date") == F.col("day"))
+    checked = probes.join(before, same & known, "left").select(*probes.columns, "day", "base")
     search = (
-        missed.select("series_id", F.col("date").alias("d"), "first_published")
-        .join(rows.select("series_id", "date", "realtime_start", "realtime_end", "value"), "series_id")
-        .filter(
-            (F.col("date") < F.col("d"))
-            & (F.col("realtime_start") <= F.col("first_published"))
-            & (F.col("realtime_end") >= F.col("first_published"))
-        )
+        checked.filter("prev_date IS NOT NULL AND day IS NULL")
+        .select("series_id", F.col("date").alias("d"), "first_published")
+        .join(rows, "series_id")
+        .filter((F.col("date") < F.col("d")) & known)
         .groupBy("series_id", "d")
         .agg(F.max(F.struct("date", "value")).alias("b"))
-        .select("series_id", F.col("d").alias("date"), F.col("b.value").alias("base"))
+        .select("series_id", F.col("d").alias("date"), F.col("b.value").alias("earlier"))
     )
-    bases = hit.unionByName(search)
-    out = probes.join(bases, ["series_id", "date"], "left")
-    return out.select(
-        "series_id", "date", "first_published", "value", pct_change(F.col("value"), F.col("base")).alias("pch")
+    base = F.when(F.col("day").isNotNull(), F.col("base")).otherwise(F.col("earlier"))
+    return checked.join(search, ["series_id", "date"], "left").select(
+        "series_id", "date", "first_published", "value", pct_change(F.col("value"), base).alias("pch")
     )
 
 

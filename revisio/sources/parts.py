@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,17 +31,28 @@ class PartedTable:
     by: str = "series_id"
     parts: int = 64
 
-    def add(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Add a batch, and return the rows of all batches in the parts that it touched.
+    def add(self, rows: DataFrame, batch: str) -> None:
+        """Add a batch, and derive the parts that it touched anew.
 
         ``batch`` names it: the same name again replaces its rows.
         """
+        self.replace(self.derive(self.log(rows, batch).drop("batch", "part")))
+
+    def log(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Store the rows of a batch, and return those of all batches in the parts that it touched."""
         self._write(rows, f"batches/batch={batch}", "static")
-        log = self._read(rows.sparkSession, "batches", rows.schema.add("batch", T.StringType()))
+        fields = [field for field in rows.schema if field.name != "part"]
+        log = self._read(rows.sparkSession, "batches", T.StructType([*fields, T.StructField("batch", T.StringType())]))
         own = log.filter(F.col("batch") == batch).select("part").distinct().collect()
-        touched = log.filter(F.col("part").isin([row.part for row in own]))
-        self._write(self.derive(touched.drop("batch", "part")), self.name, "dynamic")
-        return touched
+        return log.filter(F.col("part").isin([row.part for row in own]))
+
+    def replace(self, derived: DataFrame) -> None:
+        """Put ``derived`` in the place of the parts of the table that it holds."""
+        self._write(derived, self.name, "dynamic")
+
+    def part(self) -> Column:
+        """The part that a row lies in."""
+        return F.pmod(F.xxhash64(self.by), F.lit(self.parts)).cast("int")
 
     def read(self, spark: SparkSession, schema: str | T.StructType) -> DataFrame:
         """The derived table, with its ``part``."""
@@ -52,8 +63,12 @@ class PartedTable:
         return spark.read.schema(whole).parquet(f"{self.path}/{folder}")
 
     def _write(self, rows: DataFrame, folder: str, overwrite: str) -> None:
-        """Replace all parts of a folder (static), or only those that ``rows`` hold (dynamic)."""
-        divided = rows.withColumn("part", F.pmod(F.xxhash64(self.by), F.lit(self.parts)).cast("int"))
-        # A rebalance joins small parts in one task and splits those of a very frequent key.
-        writer = divided.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        """Replace all parts of a folder (static), or only those that ``rows`` hold (dynamic).
+
+        Rows that come with their ``part`` are written by the tasks that hold them.
+        """
+        if "part" not in rows.columns:
+            # A rebalance joins small parts in one task and splits those of a very frequent key.
+            rows = rows.withColumn("part", self.part()).hint("rebalance", "part")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
         writer.partitionBy("part").parquet(f"{self.path}/{folder}")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from revisio.operators import vintages as vt
 from revisio.plans import downloads
-from revisio.sources import parts
+from revisio.sources import history, parts
 from revisio.sources.history import add_fetches, read_history
 
 from .compare import sf_dir
+from .test_plans import physical_plan
 
 COLUMNS = ["series_id", "date", "realtime_start", "realtime_end", "value"]
 
@@ -83,6 +84,30 @@ def test_a_batch_leaves_other_parts_alone_and_survives_a_stop(spark, tmp_path, m
     assert _files(tmp_path / "intervals") == after
 
 
+def _exchanges(monkeypatch) -> dict[str, int]:
+    """For each table that is written from now on, how often its plan shuffles."""
+    write, seen = parts.PartedTable._write, {}
+
+    def noted(self, rows, folder, overwrite):
+        write(self, rows, folder, overwrite)
+        seen[folder] = physical_plan(rows).split("\n\n")[0].count("Exchange (")
+
+    monkeypatch.setattr(parts.PartedTable, "_write", noted)
+    return seen
+
+
+def test_a_late_batch_is_compared_in_the_shuffle_that_stores_it(spark, tmp_path, monkeypatch):
+    add_fetches(str(tmp_path), _fetches(spark, 1, ["a", "b"]), "first")
+    seen = _exchanges(monkeypatch)
+    log = history.PartedTable.log
+    logs = []
+    monkeypatch.setattr(history.PartedTable, "log", lambda *args: logs.append(log(*args)) or logs[-1])
+    assert add_fetches(str(tmp_path), _fetches(spark, 2, ["b", "c"]), "late").count() > 0
+    assert seen["intervals"] <= 1
+    compared = history._before_and_after(logs[0], "late")
+    assert physical_plan(history.changes(compared)).split("\n\n")[0].count("Exchange (") == 1
+
+
 def test_any_page_is_that_slice_of_the_whole_order(spark, tmp_path):
     base, path = sf_dir("odd"), f"{tmp_path}/pages"
     pages = downloads.release_download_pages(spark, base, limit=70, out=path).collect()

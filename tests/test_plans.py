@@ -39,3 +39,12 @@ def test_revision_intervals_need_one_sort_and_no_hash_maps(spark):
     fetches = spark.createDataFrame([], "request_key string, fetched_at timestamp, date string, value string")
     tree = physical_plan(vt.build_revision_history(fetches)[0]).split("\n\n")[0]
     assert tree.count("Sort (") == 1 and tree.count("Exchange (") == 1 and "Aggregate" not in tree
+
+
+def test_first_release_growth_keeps_no_hash_map_of_all_revisions(spark):
+    from revisio.operators import analysis as an
+
+    obs = spark.createDataFrame([], "series_id string, date date, realtime_start date, realtime_end date, value double")
+    plan = physical_plan(an.first_release_growth(obs))
+    keys = [line for line in plan.splitlines() if line.startswith("Keys [")]
+    assert keys and not any("realtime_start" in line for line in keys)
