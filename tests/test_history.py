@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from revisio.operators import vintages as vt
 from revisio.plans import downloads
+from revisio.session import task_count
 from revisio.sources import history, parts
 from revisio.sources.history import add_fetches, read_history
 
@@ -108,6 +109,20 @@ def test_a_late_batch_is_compared_in_the_shuffle_that_stores_it(spark, tmp_path,
     assert physical_plan(history.changes(compared)).split("\n\n")[0].count("Exchange (") == 1
 
 
+def test_a_longer_history_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    assert task_count(spark, 0) == task_count(spark, 1_000) == spark.sparkContext.defaultParallelism
+    assert task_count(spark, 50_000_000) == 10 * task_count(spark, 5_000_000)
+    monkeypatch.setattr(history, "task_count", lambda session, rows: task_count(session, rows, rows_a_task=10))
+    add = history.PartedTable.log
+    logs = []
+    monkeypatch.setattr(history.PartedTable, "log", lambda *args: logs.extend([args[1], add(*args)]) or logs[-1])
+    fetches = _fetches(spark, 3, ["a", "b"])
+    add_fetches(str(tmp_path), fetches, "first")
+    assert logs[0].rdd.getNumPartitions() == 30
+    assert history._before_and_after(logs[1], "first").rdd.getNumPartitions() == -(-2 * logs[1].count() // 10)
+    assert _rows(read_history(spark, str(tmp_path))) == _rows(vt.build_revision_history(fetches)[0])
+
+
 def test_any_page_is_that_slice_of_the_whole_order(spark, tmp_path):
     base, path = sf_dir("odd"), f"{tmp_path}/pages"
     pages = downloads.release_download_pages(spark, base, limit=70, out=path).collect()
