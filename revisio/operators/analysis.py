@@ -163,7 +163,7 @@ def point_in_time(obs: DataFrame, probes: DataFrame) -> DataFrame:
     return good.unionByName(exact)
 
 
-def first_release_growth(obs: DataFrame) -> DataFrame:
+def first_release_growth(obs: DataFrame, tasks: int | None = None) -> DataFrame:
     """Percent change of each date's first release against the previous stored date as
     known on that first release's vintage.
 
@@ -171,13 +171,15 @@ def first_release_growth(obs: DataFrame) -> DataFrame:
     equi join on (series_id, date) against the intervals covering the vintage. Only
     dates whose previous date was not yet known then go through an exact search.
     Copies are dropped in the order that the check joins by, so a task sorts its rows once
-    and keeps no hash map of them.
+    and keeps no hash map of them. ``tasks`` is the number of tasks that share the rows; without it
+    Spark's settings decide.
     """
+    deal = [tasks] if tasks else []
     copy = F.row_number().over(Window.partitionBy(*vt.KEY).orderBy("realtime_start"))
-    rows = obs.select(*vt.KEY, "realtime_end", "value").repartition("series_id", "date")
+    rows = obs.select(*vt.KEY, "realtime_end", "value").repartition(*deal, "series_id", "date")
     rows = rows.withColumn("copy", copy).filter("copy = 1").drop("copy")
     w = Window.partitionBy("series_id").orderBy("date")
-    probes = vt.first_release(rows).select(
+    probes = vt.first_release(rows).repartition(*deal, "series_id").select(
         "series_id", "date", "first_published", "value", F.lag("date").over(w).alias("prev_date")
     )
     known = (F.col("realtime_start") <= F.col("first_published")) & (F.col("realtime_end") >= F.col("first_published"))
@@ -185,7 +187,7 @@ def first_release_growth(obs: DataFrame) -> DataFrame:
         F.col("series_id").alias("of"), F.col("date").alias("day"), "realtime_start", "realtime_end", F.col("value").alias("base")
     )
     same = (F.col("series_id") == F.col("of")) & (F.col("prev_date") == F.col("day"))
-    checked = probes.join(before, same & known, "left").select(*probes.columns, "day", "base")
+    checked = probes.repartition(*deal, "series_id", "prev_date").join(before, same & known, "left").select(*probes.columns, "day", "base")
     search = (
         checked.filter("prev_date IS NOT NULL AND day IS NULL")
         .select("series_id", F.col("date").alias("d"), "first_published")
@@ -196,7 +198,7 @@ def first_release_growth(obs: DataFrame) -> DataFrame:
         .select("series_id", F.col("d").alias("date"), F.col("b.value").alias("earlier"))
     )
     base = F.when(F.col("day").isNotNull(), F.col("base")).otherwise(F.col("earlier"))
-    return checked.join(search, ["series_id", "date"], "left").select(
+    return checked.repartition(*deal, "series_id", "date").join(search, ["series_id", "date"], "left").select(
         "series_id", "date", "first_published", "value", pct_change(F.col("value"), base).alias("pch")
     )
 

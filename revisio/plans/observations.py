@@ -15,6 +15,7 @@ from ..operators import catalog as cat
 from ..operators import resample as rs
 from ..operators import transforms as tr
 from ..operators import vintages as vt
+from ..session import task_count
 from ..tables import Tables
 
 OPEN = "DATE '9999-12-31'"
@@ -428,7 +429,7 @@ def first_release_growth(spark: SparkSession, base: str) -> DataFrame:
     from ..operators.analysis import first_release_growth as frg
 
     t = Tables(spark, base)
-    return frg(t.obs_revisions)
+    return frg(t.obs_revisions, task_count(spark, t.obs_revisions.count()))
 
 
 FIRST_RELEASE_GROWTH_SQL = """

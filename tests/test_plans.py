@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -48,3 +49,15 @@ def test_first_release_growth_keeps_no_hash_map_of_all_revisions(spark):
     plan = physical_plan(an.first_release_growth(obs))
     keys = [line for line in plan.splitlines() if line.startswith("Keys [")]
     assert keys and not any("realtime_start" in line for line in keys)
+
+
+def test_first_release_growth_sorts_a_longer_table_in_more_tasks(spark, monkeypatch):
+    from revisio.plans import observations
+
+    monkeypatch.setattr(observations, "task_count", lambda session, rows: rows // 100)
+    base = sf_dir("sf0.001")
+    tasks = spark.read.parquet(f"{base}/obs_revisions.parquet").count() // 100
+    plan = physical_plan(observations.first_release_growth(spark, base))
+    # By date for the revisions, by series for the previous date, by that date for its value, by date for the result.
+    for keys in ("series_id#N, date#N", "series_id#N", "series_id#N, prev_date#N"):
+        assert f"hashpartitioning({keys}, {tasks})" in re.sub(r"#\d+", "#N", plan)
