@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import SHORT_READS, settings
 from ..sources.history import add_fetches, read_history
 
 
@@ -67,12 +68,14 @@ def run_revision_stream(spark: SparkSession, source_path: str, history: str, che
     reader = spark.readStream.schema(spark.read.parquet(source_path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (
-        reader.parquet(stream_path(source_path))
-        .writeStream.foreachBatch(lambda batch, batch_id: add_fetches(history, batch, str(batch_id)))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # A batch's files are dealt to tasks before the batch is handed over.
+    with settings(spark, SHORT_READS):
+        query = (
+            reader.parquet(stream_path(source_path))
+            .writeStream.foreachBatch(lambda batch, batch_id: add_fetches(history, batch, str(batch_id)))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return read_history(spark, history)

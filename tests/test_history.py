@@ -11,6 +11,7 @@ from revisio.plans import downloads
 from revisio.session import task_count
 from revisio.sources import history, parts
 from revisio.sources.history import add_fetches, read_history
+from revisio.streaming import feeds
 
 from .compare import sf_dir
 from .test_plans import physical_plan
@@ -123,6 +124,35 @@ def test_a_longer_history_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
     assert _rows(read_history(spark, str(tmp_path))) == _rows(vt.build_revision_history(fetches)[0])
 
 
+def test_slices_for_more_tasks_lie_within_those_for_fewer(spark):
+    dates = spark.range(5_000).select(F.date_from_unix_date(F.col("id").cast("int")).alias("date"))
+    sliced = dates.select(*[history._slice(tasks).alias(f"for_{tasks}") for tasks in (100, 400, 1_400, 2_600)])
+    for fewer, more in ((100, 400), (400, 1_400), (1_400, 2_600)):
+        within = sliced.groupBy(f"for_{more}").agg(F.count_distinct(f"for_{fewer}").alias("n"))
+        assert within.filter("n > 1").isEmpty()
+    assert sliced.select("for_2600").distinct().count() > sliced.select("for_100").distinct().count()
+
+
+def test_no_task_reads_more_fetches_than_a_shuffle_holds_in_memory(spark, tmp_path, monkeypatch):
+    # Random text, so that a few rows make a file of more than 16 MB.
+    rows = spark.range(300_000).select(
+        F.sha2(F.col("id").cast("string"), 512).alias("request_key"), F.lit(dt.datetime(2024, 1, 1)).alias("fetched_at"),
+        F.lit("2020-01-01").alias("date"), F.lit("1").alias("value"))
+    rows.coalesce(1).write.parquet(f"{tmp_path}/fetches")
+    monkeypatch.setattr(history, "_add_fetches", lambda table, fetches, batch: read.append(fetches.rdd.getNumPartitions()))
+    read, before = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(f"{tmp_path}/fetches").rdd.getNumPartitions() == 1
+        add_fetches(f"{tmp_path}/history", spark.read.parquet(f"{tmp_path}/fetches"), "first")
+        monkeypatch.setattr(feeds, "read_history", lambda *args: None)
+        feeds.run_revision_stream(spark, f"{tmp_path}/fetches", f"{tmp_path}/history", f"{tmp_path}/checkpoint")
+        assert len(read) == 2 and min(read) > 1
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_any_page_is_that_slice_of_the_whole_order(spark, tmp_path):
     base, path = sf_dir("odd"), f"{tmp_path}/pages"
     pages = downloads.release_download_pages(spark, base, limit=70, out=path).collect()
